@@ -71,16 +71,27 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-                value: str, out: str) -> DataFrame:
-    """Add the running total of ``value`` within the group, in ``order``."""
+                value: str, out: str, group_min: str | None = None,
+                group_min_out: str | None = None) -> DataFrame:
+    """Add the running total of ``value`` within the group, in ``order``.
+
+    With ``group_min``, also add the smallest value of that column over the
+    whole group (taken from the per-bucket summary, so no extra shuffle).
+    """
     group, order = list(group), list(order)
     b = df.withColumn("_b", bucket)
     w_in = (Window.partitionBy(*group, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
     x = b.withColumn("_in", F.sum(value).over(w_in))
-    tot = b.groupBy(*group, "_b").agg(F.sum(value).alias("_t"))
+    aggs = [F.sum(value).alias("_t")]
+    if group_min:
+        aggs.append(F.min(group_min).alias("_m"))
+    tot = b.groupBy(*group, "_b").agg(*aggs)
     w_b = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tot.select(*group, "_b", F.sum("_t").over(w_b).alias("_o"))
+    sel = [*group, "_b", F.sum("_t").over(w_b).alias("_o")]
+    if group_min:
+        sel.append(F.min("_m").over(Window.partitionBy(*group)).alias(group_min_out or "group_min"))
+    offsets = tot.select(*sel)
     return (x.join(offsets, [*group, "_b"])
             .withColumn(out, F.when(F.col("_o").isNull(), F.col("_in"))
                         .otherwise(F.col("_o") + F.col("_in")))
@@ -124,3 +135,25 @@ def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos"
     return (s.join(F.broadcast(offsets), "_part")
             .withColumn(pos_col, F.col("_o") + F.col("_idx") + 1)
             .drop("_mid", "_part", "_idx", "_o"))
+
+
+def global_running_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                       exclusive: bool = False, partitions: int | None = None) -> DataFrame:
+    """Add the maximum of ``value`` over all rows up to each row in a total order.
+
+    Rows are range-partitioned on the order; each partition computes its own
+    running maximum and a broadcast table of the maxima of all earlier
+    partitions (one row per partition) completes it. With ``exclusive`` the
+    row itself is left out.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    part_max = s.groupBy("_part").agg(F.max(value).alias("_pm"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = part_max.select("_part", F.max("_pm").over(w).alias("_prior"))
+    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1 if exclusive else 0)
+    x = s.withColumn("_in", F.max(value).over(frame))
+    return (x.join(F.broadcast(prior), "_part")
+            .withColumn(out, F.greatest("_prior", "_in"))
+            .drop("_part", "_in", "_prior"))
