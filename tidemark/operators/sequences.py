@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -115,6 +117,17 @@ def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
             .drop("_b", "_v", "_in", "_o"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Both the per-partition summary and the rows must see the same physical
+    partitions; planning the range exchange twice could give two different
+    partitionings, so the partitioned rows are written once and reused.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
                     partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in a total order without a single-task sort.
@@ -127,8 +140,8 @@ def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos"
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     s = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
          .withColumn("_mid", F.monotonically_increasing_id()))
-    s = (s.withColumn("_part", F.shiftright("_mid", 33))
-         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    s = _materialized(s.withColumn("_part", F.shiftright("_mid", 33))
+                      .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_o"))
@@ -147,7 +160,7 @@ def global_running_max(df: DataFrame, order: Sequence[Column], value: str, out:
     row itself is left out.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     part_max = s.groupBy("_part").agg(F.max(value).alias("_pm"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     prior = part_max.select("_part", F.max("_pm").over(w).alias("_prior"))
