@@ -131,8 +131,9 @@ def parse_event_csv(lines: DataFrame, schema: list[tuple[str, str]], line_col: s
 
 def tag_log_events(events: DataFrame) -> DataFrame:
     """Set header 'type' to 'letter' or 'number' from the body's first byte."""
-    first = F.decode(F.substring("body", 1, 1), "UTF-8")
-    kind = F.when(F.coalesce(first.rlike("^[A-Za-z]$"), F.lit(False)), "letter").otherwise("number")
+    first = F.conv(F.hex(F.substring("body", 1, 1)), 16, 10).cast("int")
+    letter = first.between(65, 90) | first.between(97, 122)
+    kind = F.when(F.coalesce(letter, F.lit(False)), "letter").otherwise("number")
     headers = F.map_concat(F.map_filter("headers", lambda k, v: k != "type"),
                            F.create_map(F.lit("type"), kind))
     return events.withColumn("headers", headers)
