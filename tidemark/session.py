@@ -20,6 +20,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,7 +41,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def apply_session_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable part of the settings to an existing session."""
     for k, v in SESSION_CONF.items():
-        if k == "spark.ui.enabled":
+        if k.startswith("spark.ui."):
             continue
         spark.conf.set(k, v)
 
