@@ -1,39 +1,13 @@
-"""Shared fixtures: one local Spark session and a DuckDB comparison helper.
-
-The folder holding the scale folders (sf0.001, sf0.01, sf0.1) comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixture: one local Spark session for the whole test run."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from tidemark.session import build_session
 
-TABLES = ["user_behavior", "ad_clicks", "login_events", "order_events", "receipts", "access_log",
-          "sensor_readings", "smoke_levels", "audit_messages", "product_docs", "city_population",
-          "population_changes", "documents", "customer", "nation", "orders"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,51 +19,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def duck_rows(folder: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_matches_sql(df, folder: str, sql: str, nonempty: bool = True):
-    got = bag(df.collect())
-    want = bag(duck_rows(folder, sql))
-    if nonempty:
-        assert sum(want.values()) > 0, "oracle is empty; the case proves nothing"
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"rows differ: {sum(missing.values())} missing e.g. {list(missing)[:3]}, "
-        f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, odd_dir, sf_dir
+from support import duck_rows, odd_dir, sf_dir
 from tidemark.operators import sequences, windows
 from tidemark.plans import logins, orders, population, products, relational, sensors, shop
 from tidemark.sources.tables import read_table
