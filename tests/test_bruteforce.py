@@ -201,3 +201,14 @@ def test_login_bursts_are_only_failures_and_ordered(spark):
     for spans in per_user.values():
         spans.sort()
         assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+@pytest.mark.parametrize("lo,hi,parts", [(0, 10, 3), (100, 5100, 7), (5, 6, 4), (7, 7, 2), (-20, 13, 5)])
+def test_range_predicates_cover_each_key_exactly_once(lo, hi, parts):
+    from tidemark.sources.jdbc import range_predicates
+    preds = range_predicates("k", lo, hi, parts)
+    bounds = [tuple(int(x) for x in re.findall(r"-?\d+", p)) for p in preds if p != "1 = 0"]
+    for k in range(lo - 3, hi + 3):
+        hits = sum(a <= k < b for a, b in bounds)
+        assert hits == (1 if lo <= k < hi else 0), (k, preds)
+    assert len(preds) <= max(1, parts)
