@@ -212,3 +212,19 @@ def test_range_predicates_cover_each_key_exactly_once(lo, hi, parts):
         hits = sum(a <= k < b for a, b in bounds)
         assert hits == (1 if lo <= k < hi else 0), (k, preds)
     assert len(preds) <= max(1, parts)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_global_running_sum_and_next_equal_single_task_versions(spark, parts):
+    df = read_table(spark, sf_dir("0.01"), "sensor_readings").withColumn(
+        "arrival", F.monotonically_increasing_id()).withColumn(
+        "t", F.when(F.col("sensor_id") == "sensor_100000", None).otherwise(F.col("ts_ms")))
+    df = df.cache()
+    w = Window.orderBy("arrival")
+    got = sequences.global_running_sum(df, ["arrival"], "ts_ms", "s", partitions=parts)
+    plain = df.withColumn("s", F.sum("ts_ms").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
+    got = sequences.global_next(df, ["arrival"], "t", "nxt", partitions=parts)
+    plain = df.withColumn("nxt", F.lead("t").over(w))
+    assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
+    df.unpersist()

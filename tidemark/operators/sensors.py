@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import (global_running_max, previous_in_group, running_max,
+from tidemark.operators.sequences import (global_next, global_running_max, previous_in_group, running_max,
                                           running_sum)
 from tidemark.operators.windows import to_timestamp, tumbling_end
 
@@ -74,12 +74,12 @@ def early_window_counts(readings: DataFrame, size_s: int = 30, every_s: int = 1)
 def level_ranges(smoke: DataFrame) -> DataFrame:
     """Smoke level validity ranges ``[from_ms, to_ms)``; HIGH wins a tied time.
 
-    The control stream is small and global, so its ordering runs over the
-    whole (small) table.
+    Each distinct level time is valid until the next one, found with a
+    range-partitioned look-ahead rather than one global window.
     """
     lv = smoke.groupBy("ts_ms").agg(F.max(F.col("level") == "HIGH").alias("high"))
-    w = Window.orderBy("ts_ms")
-    return lv.select(F.col("ts_ms").alias("from_ms"), F.lead("ts_ms").over(w).alias("to_ms"), "high")
+    return global_next(lv, ["ts_ms"], "ts_ms", "to_ms").select(
+        F.col("ts_ms").alias("from_ms"), "to_ms", "high")
 
 
 def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,

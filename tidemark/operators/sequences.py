@@ -170,3 +170,45 @@ def global_running_max(df: DataFrame, order: Sequence[Column], value: str, out:
     return (x.join(F.broadcast(prior), "_part")
             .withColumn(out, F.greatest("_prior", "_in"))
             .drop("_part", "_in", "_prior"))
+
+
+def global_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each row in a total order.
+
+    Like :func:`global_running_max`: each range partition sums its own rows
+    in order, and a broadcast of the totals of all earlier partitions (one
+    row per partition) is added. The order should be unique per row.
+    """
+    order = _cols(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    totals = s.groupBy("_part").agg(F.sum(value).alias("_pt"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select("_part", F.coalesce(F.sum("_pt").over(w), F.lit(0)).alias("_prior"))
+    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    x = s.withColumn("_in", F.sum(value).over(frame))
+    return (x.join(F.broadcast(prior), "_part")
+            .withColumn(out, F.col("_prior") + F.col("_in"))
+            .drop("_part", "_in", "_prior"))
+
+
+def global_next(df: DataFrame, order: Sequence[Column | str], value: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``value`` of the next row in a total order (null on the last row).
+
+    Each range partition looks one row ahead within itself; its last row
+    takes the first value of the next non-empty partition from a broadcast
+    table with one row per partition.
+    """
+    order = _cols(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    firsts = s.groupBy("_part").agg(F.min_by(value, F.struct(*order)).alias("_f"))
+    following = firsts.select("_part", F.lead("_f").over(Window.orderBy("_part")).alias("_nf"))
+    w = Window.partitionBy("_part").orderBy(*order)
+    x = (s.withColumn("_in", F.lead(value).over(w))
+         .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    return (x.join(F.broadcast(following), "_part")
+            .withColumn(out, F.when(F.col("_last"), F.col("_nf")).otherwise(F.col("_in")))
+            .drop("_part", "_in", "_last", "_nf"))
