@@ -228,3 +228,27 @@ def test_global_running_sum_and_next_equal_single_task_versions(spark, parts):
     plain = df.withColumn("nxt", F.lead("t").over(w))
     assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
     df.unpersist()
+
+
+def test_whole_groups_sees_every_group_complete_across_batch_cuts(spark):
+    import pandas as pd
+    from tidemark.operators.udfs import whole_groups
+    keys = ["a"] * 7 + ["b"] + [None] * 4 + ["c"] * 5
+    rows = [(k, i % 3 if k != "b" else None, float(i)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k string, w int, v double")
+
+    def fn(pdf):
+        g = pdf.groupby(["k", "w"], dropna=False)["v"]
+        out = g.agg(n="size", s="sum").reset_index()
+        k = out["k"].astype(object).where(out["k"].notna(), None)
+        return pd.DataFrame({"k": k, "w": out["w"],
+                             "n": out["n"].astype("int64"), "s": out["s"]})
+
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = whole_groups(df, ["k", "w"], fn, "k string, w int, n bigint, s double").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = df.groupBy("k", "w").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")).collect()
+    assert Counter(map(tuple, got)) == Counter(map(tuple, want))

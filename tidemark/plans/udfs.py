@@ -103,8 +103,10 @@ APPLY_AGGREGATE_SQL = "SELECT sensor_id, avg(temperature) AS mean_temperature FR
 
 
 def _spread(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"sensor_id": [pdf["sensor_id"].iloc[0]], "window_end": [pdf["window_end"].iloc[0]],
-                         "n": [len(pdf)], "spread": [float(pdf["temperature"].max() - pdf["temperature"].min())]})
+    g = pdf.groupby(["sensor_id", "window_end"], sort=False, dropna=False)["temperature"]
+    out = g.agg(n="size", hi="max", lo="min").reset_index()
+    return pd.DataFrame({"sensor_id": out["sensor_id"], "window_end": out["window_end"],
+                         "n": out["n"].astype("int64"), "spread": (out["hi"] - out["lo"]).astype("float64")})
 
 
 def apply_window(spark: SparkSession, folder: str) -> DataFrame:
