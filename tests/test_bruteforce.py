@@ -252,3 +252,43 @@ def test_whole_groups_sees_every_group_complete_across_batch_cuts(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     want = df.groupBy("k", "w").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
+
+
+def _py_bursts(events, min_fails=2, wait=2):
+    """Plain replay: per user, events in (time, type, address) order."""
+    by_user = defaultdict(list)
+    for uid, ip, kind, ts in events:
+        by_user[uid].append((ts, kind, "" if ip is None else "~" + ip))
+    out = []
+    for uid, evs in by_user.items():
+        buf, timers = [], []
+        for ts, kind, _ in sorted(evs) + [(math.inf, None, "")]:
+            while timers and timers[0] <= ts:
+                timers.pop(0)
+                if len(buf) >= min_fails:
+                    out.append((uid, buf[0], buf[-1], len(buf)))
+                buf = []
+            if kind == "fail":
+                if buf and ts + wait not in timers:
+                    timers.append(ts + wait)
+                buf.append(ts)
+            elif kind is not None:
+                buf = []
+    return Counter(out)
+
+
+@pytest.mark.parametrize("batch", ["3", "10000"])
+def test_login_bursts_equal_plain_replay(spark, batch):
+    from tidemark.operators import logins as ops
+    df = read_table(spark, sf_dir("0.01"), "login_events")
+    events = [(r.user_id, r.ip, r.event_type, r.ts_s) for r in df.select("user_id", "ip", "event_type", "ts_s").collect()]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = Counter((r.user_id, int(r.first_fail_ts.timestamp()), int(r.last_fail_ts.timestamp()), r.fails)
+                      for r in ops.login_fail_bursts(df).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = _py_bursts(events)
+    assert sum(want.values()) > 0
+    assert got == want

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,46 +36,73 @@ def login_fail_pairs(logins: DataFrame, within: int = 2, warning: str = PAIR_WAR
 BURST_SCHEMA = "user_id bigint, first_s bigint, last_s bigint, fails bigint"
 
 
-def _bursts_of_user(pdf: pd.DataFrame, min_fails: int, wait: int) -> pd.DataFrame:
-    """Replay one user's events through the buffered-failure state machine."""
-    pdf = pdf.sort_values(["ts_s", "event_type", "ip"], na_position="first", kind="mergesort")
-    out, buf, timers = [], [], []
-    uid = int(pdf["user_id"].iloc[0])
+class _BurstReplay:
+    """One user's buffered-failure state: the buffer and its pending timers.
+
+    A failure joins the buffer; each failure after the first buffered one
+    sets a timer ``wait`` s later. A timer that fires reports the buffer when
+    it holds ``min_fails`` or more failures and clears it either way; a
+    success clears the buffer but leaves timers pending. Timers are set in
+    time order, so they form a queue.
+    """
+
+    def __init__(self, user_id, min_fails: int, wait: int, out: list):
+        self.user_id, self.min_fails, self.wait, self.out = user_id, min_fails, wait, out
+        self.buf: list = []
+        self.timers: deque = deque()
 
-    def fire_until(t):
-        nonlocal buf
-        while timers and timers[0] <= t:
-            timers.pop(0)
-            if len(buf) >= min_fails:
-                out.append((uid, buf[0], buf[-1], len(buf)))
-            buf = []
+    def fire_until(self, t) -> None:
+        while self.timers and self.timers[0] <= t:
+            self.timers.popleft()
+            if len(self.buf) >= self.min_fails:
+                self.out.append((self.user_id, self.buf[0], self.buf[-1], len(self.buf)))
+            self.buf = []
 
-    for ts, kind in zip(pdf["ts_s"].tolist(), pdf["event_type"].tolist()):
-        fire_until(ts)
+    def event(self, ts, kind) -> None:
+        self.fire_until(ts)
         if kind == "fail":
-            if buf:
-                t = ts + wait
-                if t not in timers:
-                    timers.append(t)
-                    timers.sort()
-            buf.append(ts)
+            if self.buf and (not self.timers or self.timers[-1] != ts + self.wait):
+                self.timers.append(ts + self.wait)
+            self.buf.append(ts)
         else:
-            buf = []
-    fire_until(float("inf"))
-    return pd.DataFrame(out, columns=["user_id", "first_s", "last_s", "fails"]).astype("int64")
+            self.buf = []
+
+
+def _burst_scan(batches: Iterator[pd.DataFrame], min_fails: int, wait: int) -> Iterator[pd.DataFrame]:
+    """Replay users' events, sorted by user then time, batch by batch."""
+    out: list = []
+    user = None
+    for b in batches:
+        for uid, ts, kind in zip(b["user_id"].tolist(), b["ts_s"].tolist(), b["event_type"].tolist()):
+            if user is None or uid != user.user_id:
+                if user is not None:
+                    user.fire_until(float("inf"))
+                user = _BurstReplay(uid, min_fails, wait, out)
+            user.event(ts, kind)
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s", "fails"]).astype("int64")
+            out.clear()
+    if user is not None:
+        user.fire_until(float("inf"))
+    if out:
+        yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s", "fails"]).astype("int64")
 
 
 def login_fail_bursts(logins: DataFrame, min_fails: int = 2, wait: int = 2) -> DataFrame:
     """Bursts of failures reported when a timer ``wait`` s after a failure fires.
 
-    Each failure after the first buffered one sets a timer; a firing timer
-    reports the buffer when it holds ``min_fails`` or more failures and
-    clears it either way; a success clears it too. The replay is an
-    ordered per-user state machine, so it runs per user in pandas.
+    The timers make this an ordered per-user state machine (see
+    :class:`_BurstReplay`). Events are shuffled by user and sorted by
+    (user, time, type, address) within each partition, then replayed in
+    Arrow batches: a user's events stream through with state bounded by the
+    buffer and ``wait`` seconds of timers, never gathered into one frame.
+    Events without a user id belong to no user's state and are skipped.
     """
-    bursts = (logins.select("user_id", "ip", "event_type", "ts_s")
-              .groupBy("user_id")
-              .applyInPandas(lambda pdf: _bursts_of_user(pdf, min_fails, wait), BURST_SCHEMA))
+    order = ["user_id", "ts_s", "event_type", "ip"]
+    bursts = (logins.where(F.col("user_id").isNotNull())
+              .select("user_id", "ip", "event_type", "ts_s")
+              .repartition("user_id").sortWithinPartitions(*order)
+              .mapInPandas(lambda it: _burst_scan(it, min_fails, wait), BURST_SCHEMA))
     return bursts.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"),
                          F.timestamp_seconds("last_s").alias("last_fail_ts"), "fails",
                          F.format_string(f"login fails in {wait} seconds for %d times!", "fails")
