@@ -292,3 +292,21 @@ def test_login_bursts_equal_plain_replay(spark, batch):
     want = _py_bursts(events)
     assert sum(want.values()) > 0
     assert got == want
+
+
+def test_user_aggregate_merges_partials_across_batch_cuts(spark):
+    from tidemark.operators.udfs import apply_aggregate
+    rows = [(None if i % 7 == 0 else f"k{i % 5}", float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = apply_aggregate(df, "k", "v", lambda: 0.0, lambda s, v: s + v, lambda a, b: a + b,
+                              lambda s: s, "double").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = defaultdict(float)
+    for k, v in rows:
+        want[k] += v
+    assert {r.k: r.result for r in got} == dict(want)
+    assert len(got) == len(want)
