@@ -170,3 +170,26 @@ def test_apply_changes_in_change_order(spark):
                                         "population bigint, changed_at timestamp")
     got = {(r.city, r.population) for r in keyed.apply_changes(table, changes).collect()}
     assert got == {("a", 11), ("b", 2), ("c", None), ("d", 6)}
+
+
+def test_delimited_lines_to_named_string_columns(spark, tmp_path):
+    from tidemark.sources.text import read_delimited
+    src = tmp_path / "people"
+    src.mkdir()
+    (src / "part-0.txt").write_text("ann,31\nbob\n,\ncid,40,extra\n")
+    got = [tuple(r) for r in read_delimited(spark, str(src), "name age").collect()]
+    assert sorted(got, key=str) == sorted([("ann", "31"), ("bob", None), (None, None), ("cid", "40")], key=str)
+    assert [f.dataType.simpleString() for f in read_delimited(spark, str(src), ["a", "b"]).schema] == ["string"] * 2
+
+
+def test_line_stream_delivers_every_line_of_arriving_files(spark, tmp_path):
+    from tidemark.sources.text import read_line_stream
+    from tidemark.streaming.files import run_available
+    src, out, ckpt = tmp_path / "in", tmp_path / "out", tmp_path / "ckpt"
+    src.mkdir()
+    (src / "a.txt").write_text("x y\nz\n")
+    run_available(read_line_stream(spark, str(src), max_files=1), str(ckpt), fmt="parquet", path=str(out))
+    (src / "b.txt").write_text("\nw\n")
+    run_available(read_line_stream(spark, str(src), max_files=1), str(ckpt), fmt="parquet", path=str(out))
+    got = sorted(r.value for r in spark.read.parquet(str(out)).collect())
+    assert got == sorted(["x y", "z", "", "w"])

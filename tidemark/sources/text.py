@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -11,6 +12,34 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def string_schema(names: str | list[str]) -> T.StructType:
+    """A schema of nullable string columns from names ("name age" or a list)."""
+    cols = names.split() if isinstance(names, str) else list(names)
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in cols])
+
+
+def read_delimited(spark: SparkSession, path: str, names: str | list[str], sep: str = ",") -> DataFrame:
+    """Split each line on ``sep`` into the named string columns.
+
+    The schema is built at run time from the names; a short line leaves
+    its missing columns null and extra fields are ignored.
+    """
+    return (spark.read.schema(string_schema(names)).option("sep", sep).option("header", "false")
+            .option("mode", "PERMISSIVE").csv(path))
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """An unbounded stream of lines from text files arriving in ``folder``.
+
+    A file source keeps the stream replayable from its checkpoint, which a
+    socket source cannot.
+    """
+    reader = spark.readStream.format("text")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(folder)
+
+
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a single string column as text, one file per partition."""
     df.write.mode(mode).text(path)
