@@ -117,3 +117,59 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", within_s: in
     o = orders.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay)
     return apply_keyed_state(o.select("order_id", "event_type", "ts_s", "ts"), "order_id",
                              order_timeout_state(within_s), ORDER_RESULT_SCHEMA, ORDER_STATE_SCHEMA)
+
+
+PAIR_STATE_SCHEMA = "ts_s long, event_type string"
+PAIR_RESULT_SCHEMA = "user_id long, first_s long, last_s long"
+
+
+def login_fail_pair_state(within_s: int = 2):
+    """Per-user state function: the user's latest event, kept only while it can pair.
+
+    Each micro-batch's events of the user are put in (time, type, address)
+    order after the remembered event; two adjacent failures less than
+    ``within_s`` apart give a warning. The latest event is remembered with an
+    event-time timer at ``ts + within_s``: once the watermark passes it, no
+    later event can pair with it, so the state is dropped.
+    """
+    import pandas as pd
+
+    def fn(key, pdfs, state):
+        (user_id,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(
+            ["ts_s", "event_type", "ip"], na_position="first", kind="mergesort")
+        prev_ts, prev_kind = (state.get[0], state.get[1]) if state.exists else (None, None)
+        out = []
+        for ts, kind in zip(pdf["ts_s"].tolist(), pdf["event_type"].tolist()):
+            if prev_kind == "fail" and kind == "fail" and ts - prev_ts < within_s:
+                out.append((user_id, prev_ts, ts))
+            prev_ts, prev_kind = ts, kind
+        state.update((prev_ts, prev_kind))
+        state.setTimeoutTimestamp(max((prev_ts + within_s) * 1000, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s"])
+
+    return fn
+
+
+def login_fail_pairs_stream(logins: DataFrame, delay: str = "2 seconds", within_s: int = 2,
+                            warning: str = "login fails in 2 seconds for 2 times!") -> DataFrame:
+    """Streaming failed-login pairs keyed by user (applyInPandasWithState).
+
+    Equals the batch pairs when events arrive in time order across
+    micro-batches; a row later than ``delay`` behind the newest event may
+    find its user's state already dropped.
+    """
+    from tidemark.operators.udfs import apply_keyed_state
+    x = (logins.where(F.col("user_id").isNotNull())
+         .withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay))
+    pairs = apply_keyed_state(x.select("user_id", "ip", "event_type", "ts_s", "ts"), "user_id",
+                              login_fail_pair_state(within_s), PAIR_RESULT_SCHEMA, PAIR_STATE_SCHEMA)
+    return pairs.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"),
+                        F.timestamp_seconds("last_s").alias("last_fail_ts"), F.lit(warning).alias("warning"))
