@@ -84,3 +84,26 @@ def test_order_timeout_state_equals_batch(spark):
     got = {r.order_id: r.result_msg for r in spark.read.parquet(out).where(F.col("order_id") >= 0).collect()}
     want = {r.order_id: r.result_msg for r in orders.order_timeouts(spark.createDataFrame(rows, schema)).collect()}
     assert got == want
+
+
+def test_login_pair_state_spans_arrivals_and_expires(spark):
+    from tidemark.operators import logins
+    t0 = 1_772_409_600
+    arrivals = [
+        [(1, "a", "fail", t0), (2, "b", "fail", t0 + 1), (3, None, "fail", t0 + 2), (3, "c", "fail", t0 + 2)],
+        [(1, "a", "fail", t0 + 1), (2, "b", "success", t0 + 2), (2, "b", "fail", t0 + 3)],
+        [(1, "a", "fail", t0 + 50), (1, "a", "fail", t0 + 51), (1, "a", "fail", t0 + 52),
+         (2, "b", "fail", t0 + 60)],
+    ]
+    schema = SCHEMAS["login_events"]
+    src, ckpt, out = _dirs(3)
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        run_available(jobs.login_fail_pairs_stream(stream), ckpt, fmt="parquet", path=out)
+    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    every = spark.createDataFrame([r for rows in arrivals for r in rows], schema)
+    want = Counter(tuple(r) for r in logins.login_fail_pairs(every).collect())
+    # user 1 pairs across the first two arrivals and twice later; user 3 pairs within one second
+    assert sum(want.values()) == 4
+    assert got == want
