@@ -3,6 +3,15 @@
 Event times are read as UTC, ANSI mode stays on (dirty input goes through
 ``try_*`` functions), and adaptive execution coalesces small shuffles and
 splits skewed ones at run time.
+
+Partition sizing: on a cluster, set ``spark.sql.shuffle.partitions`` high
+(several times the total cores) and let adaptive execution coalesce each
+shuffle after it has measured the map output. Coalescing keeps at least
+one partition per core, so small shuffles still use every core, and large
+ones are cut near ``advisoryPartitionSizeInBytes`` (also the target when a
+skewed partition is split). Scans split Parquet into ``maxPartitionBytes``
+pieces, so a scan's task count grows with the data while each task's
+input stays the same size.
 """
 
 from __future__ import annotations
@@ -18,6 +27,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
