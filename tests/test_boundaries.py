@@ -193,3 +193,13 @@ def test_line_stream_delivers_every_line_of_arriving_files(spark, tmp_path):
     run_available(read_line_stream(spark, str(src), max_files=1), str(ckpt), fmt="parquet", path=str(out))
     got = sorted(r.value for r in spark.read.parquet(str(out)).collect())
     assert got == sorted(["x y", "z", "", "w"])
+
+
+def test_first_line_comes_from_the_first_sorted_part_file(spark, tmp_path):
+    from tidemark.sources.text import first_line
+    out = str(tmp_path / "side")
+    rows = [(f"{i:04d},x",) for i in range(200, 0, -1)]
+    df = spark.createDataFrame(rows, "value string")
+    df.repartitionByRange(5, "value").sortWithinPartitions("value").write.text(out)
+    assert len([p for p in (tmp_path / "side").iterdir() if p.name.startswith("part-")]) > 1
+    assert [r.side for r in first_line(spark, out).collect()] == ["0001,x"]

@@ -46,9 +46,17 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def first_line(spark: SparkSession, path: str) -> DataFrame:
-    """A one-row table holding the first line of a small side file."""
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.substring_index("value", "\n", 1).alias("side")).limit(1)
+    """A one-row table holding the first line of the files under ``path``.
+
+    Files are taken in name order (the part files of a sorted write), and
+    the first non-empty one supplies its first line. Each file is read
+    whole by its own task; only the winning line reaches the result.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select("value", F.col("_metadata.file_path").alias("_file"))
+             .where(F.length("value") > 0))
+    return (files.orderBy("_file").limit(1)
+            .select(F.substring_index("value", "\n", 1).alias("side")))
 
 
 def with_side_value(df: DataFrame, side: DataFrame) -> DataFrame:
