@@ -310,3 +310,24 @@ def test_user_aggregate_merges_partials_across_batch_cuts(spark):
         want[k] += v
     assert {r.k: r.result for r in got} == dict(want)
     assert len(got) == len(want)
+
+
+def test_login_bursts_split_a_hot_user_and_equal_plain_replay(spark):
+    import random as _random
+    from tidemark.operators import logins as ops
+    rnd = _random.Random(11)
+    t0, events = 1_772_409_600, []
+    for uid, n in ((1, 3000), (2, 40), (3, 5)):
+        t = t0
+        for _ in range(n):
+            t += rnd.choice([0, 0, 1, 1, 2, 3, 7])
+            kind = "fail" if rnd.random() < 0.7 else "success"
+            events.append((uid, rnd.choice(["a", "b", None]), kind, t))
+    df = spark.createDataFrame(events, "user_id bigint, ip string, event_type string, ts_s bigint")
+    segs = ops.burst_segments(df).where("user_id = 1").agg(F.countDistinct("_seg")).first()[0]
+    assert segs > 50
+    got = Counter((r.user_id, int(r.first_fail_ts.timestamp()), int(r.last_fail_ts.timestamp()), r.fails)
+                  for r in ops.login_fail_bursts(df).collect())
+    want = _py_bursts(events)
+    assert sum(want.values()) > 50
+    assert got == want

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import previous_in_group
+from tidemark.operators.sequences import previous_in_group, running_max, running_sum
 
 PAIR_WARNING = "login fails in 2 seconds for 2 times!"
 
@@ -69,15 +69,16 @@ class _BurstReplay:
 
 
 def _burst_scan(batches: Iterator[pd.DataFrame], min_fails: int, wait: int) -> Iterator[pd.DataFrame]:
-    """Replay users' events, sorted by user then time, batch by batch."""
+    """Replay (user, segment) runs, sorted by them and then time, batch by batch."""
     out: list = []
-    user = None
+    user, run = None, None
     for b in batches:
-        for uid, ts, kind in zip(b["user_id"].tolist(), b["ts_s"].tolist(), b["event_type"].tolist()):
-            if user is None or uid != user.user_id:
+        for uid, seg, ts, kind in zip(b["user_id"].tolist(), b["_seg"].tolist(), b["ts_s"].tolist(),
+                                      b["event_type"].tolist()):
+            if user is None or (uid, seg) != run:
                 if user is not None:
                     user.fire_until(float("inf"))
-                user = _BurstReplay(uid, min_fails, wait, out)
+                user, run = _BurstReplay(uid, min_fails, wait, out), (uid, seg)
             user.event(ts, kind)
         if out:
             yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s", "fails"]).astype("int64")
@@ -88,20 +89,41 @@ def _burst_scan(batches: Iterator[pd.DataFrame], min_fails: int, wait: int) -> I
         yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s", "fails"]).astype("int64")
 
 
+def burst_segments(logins: DataFrame, wait: int = 2, split_seconds: int = 60) -> DataFrame:
+    """Number the points where a user's burst state is provably empty.
+
+    A non-failure event at ``t`` with no failure of the user in
+    ``(t - wait, t]`` (in replay order) leaves an empty buffer and no pending
+    timer: every earlier timer fired at or before ``t``, and the event
+    clears the buffer. Replaying from there with fresh state gives the same
+    reports, so each such event starts a new segment ``_seg``. Both scans
+    are split per minute (see :mod:`tidemark.operators.sequences`), so a
+    hot user never sits in one task here.
+    """
+    order = ["ts_s", "event_type", "ip"]
+    bucket = F.col("ts_s") - F.pmod("ts_s", F.lit(split_seconds))
+    is_fail = F.coalesce(F.col("event_type") == "fail", F.lit(False))
+    x = running_max(logins, ["user_id"], order, bucket, F.when(is_fail, F.col("ts_s")), "_last_fail")
+    clean = ~is_fail & (F.col("_last_fail").isNull() | (F.col("_last_fail") <= F.col("ts_s") - wait))
+    x = x.withColumn("_clean", clean.cast("long"))
+    return running_sum(x, ["user_id"], order, bucket, "_clean", "_seg").drop("_last_fail", "_clean")
+
+
 def login_fail_bursts(logins: DataFrame, min_fails: int = 2, wait: int = 2) -> DataFrame:
     """Bursts of failures reported when a timer ``wait`` s after a failure fires.
 
     The timers make this an ordered per-user state machine (see
-    :class:`_BurstReplay`). Events are shuffled by user and sorted by
-    (user, time, type, address) within each partition, then replayed in
-    Arrow batches: a user's events stream through with state bounded by the
-    buffer and ``wait`` seconds of timers, never gathered into one frame.
+    :class:`_BurstReplay`). Each user's events are first cut into segments
+    at points where the state is provably empty (:func:`burst_segments`);
+    segments are shuffled by (user, segment), sorted within partitions and
+    replayed in Arrow batches, so a heavy user's segments spread over tasks
+    and state stays bounded by the buffer and ``wait`` seconds of timers.
     Events without a user id belong to no user's state and are skipped.
     """
-    order = ["user_id", "ts_s", "event_type", "ip"]
-    bursts = (logins.where(F.col("user_id").isNotNull())
-              .select("user_id", "ip", "event_type", "ts_s")
-              .repartition("user_id").sortWithinPartitions(*order)
+    order = ["user_id", "_seg", "ts_s", "event_type", "ip"]
+    events = burst_segments(logins.where(F.col("user_id").isNotNull())
+                            .select("user_id", "ip", "event_type", "ts_s"), wait)
+    bursts = (events.repartition("user_id", "_seg").sortWithinPartitions(*order)
               .mapInPandas(lambda it: _burst_scan(it, min_fails, wait), BURST_SCHEMA))
     return bursts.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"),
                          F.timestamp_seconds("last_s").alias("last_fail_ts"), "fails",
