@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions and invariants."""
+"""Jobs without an SQL statement of their result, checked against plain-Python versions and invariants."""
 
 from __future__ import annotations
 
