@@ -24,6 +24,11 @@ def cap_ad_clicks(clicks: DataFrame, limit: int = 100, warning: str = CAP_WARNIN
         clicks.withColumn("day", day), ["user_id", "province", "day"],
         [F.col("ts_s"), F.col("ad_id"), F.asc_nulls_first("city")],
         F.col("ts_s") - F.pmod("ts_s", F.lit(split_seconds)))
+    return judge_clicks(numbered, limit, warning)
+
+
+def judge_clicks(numbered: DataFrame, limit: int = 100, warning: str = CAP_WARNING) -> DataFrame:
+    """Outcome of numbered clicks: the first ``limit`` pass, the next warns, the rest drop."""
     outcome = (F.when(F.col("seq") <= limit, "pass")
                .when(F.col("seq") == limit + 1, "warn").otherwise("drop"))
     return numbered.select("user_id", "ad_id", "province", "city", "ts_s", "day", "seq",

@@ -47,6 +47,24 @@ def batch_folder_sink(out_dir: str, transform: Callable[[DataFrame], DataFrame]
     return write
 
 
+def routed_batch_sink(out_dir: str, routes: dict):
+    """A foreachBatch function writing each route of a micro-batch to its own folder.
+
+    ``routes`` maps an output name to a predicate; route ``name`` of batch
+    ``N`` goes to ``out_dir/name/batch_id=N``. The batch is persisted once so
+    the routes do not recompute it (its stateful steps run once per batch),
+    and a replayed batch rewrites only its own folders.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, cond in routes.items():
+                batch.where(cond).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+    return write
+
+
 def run_available(df: DataFrame, checkpoint: str, *, foreach_batch=None, output_mode: str = "append",
                   fmt: str | None = None, path: str | None = None) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""

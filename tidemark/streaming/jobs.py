@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import text
 from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per
 from tidemark.operators import shop
-from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, run_available,
-                                      table_stream)
+from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, routed_batch_sink,
+                                      run_available, table_stream)
 
 
 def word_counts_stream(docs: DataFrame) -> DataFrame:
@@ -173,3 +173,61 @@ def login_fail_pairs_stream(logins: DataFrame, delay: str = "2 seconds", within_
                               login_fail_pair_state(within_s), PAIR_RESULT_SCHEMA, PAIR_STATE_SCHEMA)
     return pairs.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"),
                         F.timestamp_seconds("last_s").alias("last_fail_ts"), F.lit(warning).alias("warning"))
+
+
+CAP_STATE_SCHEMA = "n long"
+CAP_NUMBERED_SCHEMA = "user_id long, province string, day date, ad_id long, city string, ts_s long, seq int"
+
+
+def click_cap_state():
+    """Per (user, province, day) state function: clicks counted so far that day.
+
+    A micro-batch's clicks of the group are numbered in (time, ad, city)
+    order after the stored count. The state expires when the watermark
+    passes the end of its UTC day, after which the day can get no clicks.
+    """
+    import pandas as pd
+
+    def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(
+            ["ts_s", "ad_id", "city"], na_position="first", kind="mergesort").reset_index(drop=True)
+        n0 = int(state.get[0]) if state.exists else 0
+        pdf["seq"] = range(n0 + 1, n0 + 1 + len(pdf))
+        state.update((n0 + len(pdf),))
+        day_end_ms = (int(pdf["ts_s"].max()) // 86400 + 1) * 86400 * 1000
+        state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
+        user_id, province, day = key
+        yield pd.DataFrame({"user_id": user_id, "province": province, "day": day,
+                            "ad_id": pdf["ad_id"], "city": pdf["city"], "ts_s": pdf["ts_s"],
+                            "seq": pdf["seq"].astype("int32")})
+
+    return fn
+
+
+def ad_click_blacklist_stream(clicks: DataFrame, delay: str = "1 hour", limit: int = 100) -> DataFrame:
+    """Streaming daily click cap: every click with its number and outcome.
+
+    Equals the batch cap when clicks arrive in time order across
+    micro-batches (a click later than ``delay`` may find its day's count
+    already expired).
+    """
+    from tidemark.operators.ads import judge_clicks
+    c = (clicks.withColumn("day", F.to_date(F.timestamp_seconds("ts_s")))
+         .withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay))
+    numbered = c.groupBy("user_id", "province", "day").applyInPandasWithState(
+        click_cap_state(), CAP_NUMBERED_SCHEMA, CAP_STATE_SCHEMA, "append", "EventTimeTimeout")
+    return judge_clicks(numbered, limit)
+
+
+def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                  max_files: int | None = None, glob: str | None = None) -> None:
+    """Cap the arrived clicks: passed clicks to ``passed/``, warnings to ``warnings/``."""
+    judged = ad_click_blacklist_stream(table_stream(spark, source_dir, "ad_clicks", max_files, glob))
+    run_available(judged, checkpoint, foreach_batch=routed_batch_sink(
+        out_dir, {"passed": F.col("outcome") == "pass", "warnings": F.col("outcome") == "warn"}))
