@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ads
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table
 
 
@@ -37,10 +38,25 @@ FROM n
 """
 
 
+def capped_clicks_table(spark: SparkSession, folder: str, out: str | None = None) -> str:
+    """Write the clicks that pass the daily cap as a table and return its path.
+
+    The table goes to ``out`` or to a new folder under the shared
+    checkpoint folder; later stages (and their retries after a lost
+    executor) read it instead of recomputing the cap.
+    """
+    path = out or scratch_dir(spark, "capped-clicks")
+    (ad_click_blacklist(spark, folder).where(F.col("outcome") == "pass")
+     .drop("outcome", "msg").write.parquet(path))
+    return path
+
+
 def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks that pass the daily cap, per province in hour windows sliding by 5 s."""
-    passed = ad_click_blacklist(spark, folder).where(F.col("outcome") == "pass")
-    return ads.clicks_by_province(passed)
+    """Clicks that pass the daily cap, per province in hour windows sliding by 5 s.
+
+    The capped clicks are kept as an intermediate table first.
+    """
+    return ads.clicks_by_province(spark.read.parquet(capped_clicks_table(spark, folder)))
 
 
 AD_CLICKS_BY_PROVINCE_SQL = """
