@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import text
-from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per
+from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per, tumbling_end
 from tidemark.operators import shop
 from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, routed_batch_sink,
                                       run_available, table_stream)
@@ -231,3 +231,30 @@ def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir
     judged = ad_click_blacklist_stream(table_stream(spark, source_dir, "ad_clicks", max_files, glob))
     run_available(judged, checkpoint, foreach_batch=routed_batch_sink(
         out_dir, {"passed": F.col("outcome") == "pass", "warnings": F.col("outcome") == "warn"}))
+
+
+def run_average_celsius(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                        max_files: int | None = None, glob: str | None = None, size_ms: int = 5000) -> None:
+    """Per micro-batch partial sums and counts of Celsius per sensor and window.
+
+    Event time is ``ts_ms`` with a five-second out-of-order bound. The
+    stream keeps no aggregation state: each batch writes its own partials
+    (combined map-side before its shuffle), so every reading counts however
+    late it arrives, and :func:`average_celsius_result` merges them.
+    """
+    from tidemark.operators.sensors import celsius
+    readings = (table_stream(spark, source_dir, "sensor_readings", max_files, glob)
+                .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", "5 seconds"))
+
+    def partials(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("sensor_id", tumbling_end("ts_ms", size_ms).alias("we"))
+                .agg(F.sum(celsius()).alias("s"), F.count(F.lit(1)).alias("n")))
+
+    run_available(readings, checkpoint, foreach_batch=batch_folder_sink(out_dir, partials))
+
+
+def average_celsius_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Mean Celsius per sensor and window from all batches' partials."""
+    return (read_batches(spark, out_dir).groupBy("sensor_id", "we")
+            .agg((F.sum("s") / F.sum("n")).alias("mean_celsius"))
+            .select("sensor_id", to_timestamp("we", "ms").alias("window_end"), "mean_celsius"))
