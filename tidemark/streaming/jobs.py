@@ -258,3 +258,24 @@ def average_celsius_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return (read_batches(spark, out_dir).groupBy("sensor_id", "we")
             .agg((F.sum("s") / F.sum("n")).alias("mean_celsius"))
             .select("sensor_id", to_timestamp("we", "ms").alias("window_end"), "mean_celsius"))
+
+
+def run_hot_url_panes(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                      slide: int = 5, max_files: int | None = None, glob: str | None = None) -> None:
+    """Keep per-(url, pane) hit counts of parsed log lines as streaming state."""
+    from tidemark.operators.cleaning import parse_access_log
+    good, _ = parse_access_log(table_stream(spark, source_dir, "access_log", max_files, glob))
+    t = F.unix_seconds("ts")
+    panes = (good.select("url", (t - F.pmod(t, F.lit(slide))).alias("pane"))
+             .groupBy("url", "pane").agg(F.count(F.lit(1)).alias("hits")))
+    run_available(panes, checkpoint, output_mode="update", foreach_batch=batch_folder_sink(out_dir))
+
+
+def hot_urls_from_panes(spark: SparkSession, out_dir: str, size: int = 600, slide: int = 5,
+                        n: int = 5) -> DataFrame:
+    """Rank the current pane counts into the top URLs of every window."""
+    panes = latest_per_key(read_batches(spark, out_dir), ["url", "pane"])
+    counts = sliding_counts(panes, "pane", ["url"], size, slide, weight="hits", count_col="hits")
+    ranked = top_n_per(counts, ["window_end"], [F.desc("hits"), F.asc("url")], n)
+    return ranked.select(to_timestamp("window_end", "s").alias("window_end"), "url",
+                         F.col("hits").cast("bigint").alias("hits"), F.col("rank").cast("int").alias("rank"))
