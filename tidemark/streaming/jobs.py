@@ -279,3 +279,40 @@ def hot_urls_from_panes(spark: SparkSession, out_dir: str, size: int = 600, slid
     ranked = top_n_per(counts, ["window_end"], [F.desc("hits"), F.asc("url")], n)
     return ranked.select(to_timestamp("window_end", "s").alias("window_end"), "url",
                          F.col("hits").cast("bigint").alias("hits"), F.col("rank").cast("int").alias("rank"))
+
+
+RECONCILE_STATUSES = ("matched", "unmatched_pay", "unmatched_receipt")
+
+
+def reconcile_payments_stream(orders: DataFrame, receipts: DataFrame, delay: str = "1 minute",
+                              lo: int = -5, hi: int = 5) -> DataFrame:
+    """Pays and provider receipts reconciled as a stream-stream full outer join.
+
+    Both sides carry an event-time watermark and the join condition bounds
+    the receipt time to ``[pay + lo, pay + hi]`` seconds, so Spark keeps
+    each row in state only until no partner can still arrive. A pair is
+    emitted when it matches; a pay or receipt left alone is emitted as
+    unmatched once the watermark passes its bound.
+    """
+    from tidemark.operators.payments import pays, receipts_by_tx
+    p = (pays(orders).withColumnRenamed("tx_id", "p_tx")
+         .withColumn("pay_ts", F.timestamp_seconds("pay_ts_s")).withWatermark("pay_ts", delay))
+    r = (receipts_by_tx(receipts).withColumnRenamed("tx_id", "r_tx")
+         .withColumn("receipt_ts", F.timestamp_seconds("receipt_ts_s")).withWatermark("receipt_ts", delay))
+    cond = (F.col("p_tx") == F.col("r_tx")) & F.expr(
+        f"receipt_ts >= pay_ts + INTERVAL {lo} SECONDS AND receipt_ts <= pay_ts + INTERVAL {hi} SECONDS")
+    j = p.join(r, cond, "full_outer")
+    status = (F.when(F.col("p_tx").isNotNull() & F.col("r_tx").isNotNull(), "matched")
+              .when(F.col("p_tx").isNotNull(), "unmatched_pay").otherwise("unmatched_receipt"))
+    return j.select(F.coalesce("p_tx", "r_tx").alias("tx_id"), status.alias("status"), "order_id",
+                    "pay_ts", "receipt_ts", "pay_channel")
+
+
+def run_reconcile(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                  max_files: int | None = None, glob: str | None = None) -> None:
+    """Reconcile ``source_dir/order_events`` with ``source_dir/receipts``; one output per status."""
+    orders = table_stream(spark, f"{source_dir}/order_events", "order_events", max_files, glob)
+    receipts = table_stream(spark, f"{source_dir}/receipts", "receipts", max_files, glob)
+    routes = {s: F.col("status") == s for s in RECONCILE_STATUSES}
+    run_available(reconcile_payments_stream(orders, receipts), checkpoint,
+                  foreach_batch=routed_batch_sink(out_dir, routes))
