@@ -281,6 +281,16 @@ def hot_urls_from_panes(spark: SparkSession, out_dir: str, size: int = 600, slid
                          F.col("hits").cast("bigint").alias("hits"), F.col("rank").cast("int").alias("rank"))
 
 
+def clicks_by_province_from_cap(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Province windows over the passed clicks written by :func:`run_click_cap`.
+
+    The streamed cap's ``passed/`` folders are the intermediate table of
+    capped clicks; windowing reads them, so it always sees the cap applied.
+    """
+    from tidemark.operators.ads import clicks_by_province
+    return clicks_by_province(spark.read.parquet(f"{out_dir}/passed").drop("batch_id"))
+
+
 RECONCILE_STATUSES = ("matched", "unmatched_pay", "unmatched_receipt")
 
 
