@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import text
+from tidemark.operators import shop, text
 from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per, tumbling_end
-from tidemark.operators import shop
 from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, routed_batch_sink,
                                       run_available, table_stream)
 
