@@ -174,62 +174,73 @@ def login_fail_pairs_stream(logins: DataFrame, delay: str = "2 seconds", within_
                         F.timestamp_seconds("last_s").alias("last_fail_ts"), F.lit(warning).alias("warning"))
 
 
-CAP_STATE_SCHEMA = "n long"
-CAP_NUMBERED_SCHEMA = "user_id long, province string, day date, ad_id long, city string, ts_s long, seq int"
+CAP_KEY = ["user_id", "province", "day"]
+CAP_ROUTES = ("passed", "warnings", "dropped")
 
 
-def click_cap_state():
-    """Per (user, province, day) state function: clicks counted so far that day.
+def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int, days: list) -> DataFrame | None:
+    """Clicks per key counted by earlier batches, for the given days only."""
+    from pyspark.errors import AnalysisException
+    try:
+        deltas = spark.read.parquet(counts_dir)
+    except AnalysisException:
+        return None
+    return (deltas.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            .groupBy(*CAP_KEY).agg(F.sum("n").alias("_prior")))
 
-    A micro-batch's clicks of the group are numbered in (time, ad, city)
-    order after the stored count. The state expires when the watermark
-    passes the end of its UTC day, after which the day can get no clicks.
-    """
-    import pandas as pd
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(
-            ["ts_s", "ad_id", "city"], na_position="first", kind="mergesort").reset_index(drop=True)
-        n0 = int(state.get[0]) if state.exists else 0
-        pdf["seq"] = range(n0 + 1, n0 + 1 + len(pdf))
-        state.update((n0 + len(pdf),))
-        day_end_ms = (int(pdf["ts_s"].max()) // 86400 + 1) * 86400 * 1000
-        state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
-        user_id, province, day = key
-        yield pd.DataFrame({"user_id": user_id, "province": province, "day": day,
-                            "ad_id": pdf["ad_id"], "city": pdf["city"], "ts_s": pdf["ts_s"],
-                            "seq": pdf["seq"].astype("int32")})
 
-    return fn
-
-
-def ad_click_blacklist_stream(clicks: DataFrame, delay: str = "1 hour", limit: int = 100) -> DataFrame:
-    """Streaming daily click cap: every click with its number and outcome.
-
-    Equals the batch cap when clicks arrive in time order across
-    micro-batches (a click later than ``delay`` may find its day's count
-    already expired).
+def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                  max_files: int | None = None, glob: str | None = None, limit: int = 100,
+                  split_seconds: int = 60) -> None:
+    """Cap the arrived clicks: ``passed/``, ``warnings/`` and ``dropped/`` per micro-batch.
+
+    Numbering stays on the JVM: each micro-batch's clicks get their position
+    per (user, province, day) from the skew-safe scan, plus the clicks that
+    earlier batches counted for the key, read from a keyed count table
+    (``_counts/batch_id=N/day=D``, one row per key and batch, pruned to the
+    batch's days). Earlier batches are those with a smaller id, so a batch
+    replayed after a failure is numbered and written the same way again.
+    Equals the batch cap when clicks arrive in time order.
     """
     from tidemark.operators.ads import judge_clicks
-    c = (clicks.withColumn("day", F.to_date(F.timestamp_seconds("ts_s")))
-         .withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay))
-    numbered = c.groupBy("user_id", "province", "day").applyInPandasWithState(
-        click_cap_state(), CAP_NUMBERED_SCHEMA, CAP_STATE_SCHEMA, "append", "EventTimeTimeout")
-    return judge_clicks(numbered, limit)
-
-
-def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
-                  max_files: int | None = None, glob: str | None = None) -> None:
-    """Cap the arrived clicks: passed clicks to ``passed/``, warnings to ``warnings/``."""
-    judged = ad_click_blacklist_stream(table_stream(spark, source_dir, "ad_clicks", max_files, glob))
-    run_available(judged, checkpoint, foreach_batch=routed_batch_sink(
-        out_dir, {"passed": F.col("outcome") == "pass", "warnings": F.col("outcome") == "warn"}))
+    from tidemark.operators.sequences import position_in_group
+    counts_dir = f"{out_dir}/_counts"
+    order = [F.col("ts_s"), F.col("ad_id"), F.asc_nulls_first("city")]
+    bucket = F.col("ts_s") - F.pmod("ts_s", F.lit(split_seconds))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        b = batch.withColumn("day", F.to_date(F.timestamp_seconds("ts_s"))).persist()
+        try:
+            numbered = position_in_group(b, CAP_KEY, order, bucket)
+            days = [r.day for r in b.select("day").distinct().collect()]
+            prior = _counts_before(spark, counts_dir, batch_id, days)
+            if prior is not None:
+                numbered = (numbered.join(prior, CAP_KEY, "left")
+                            .withColumn("seq", (F.col("seq") + F.coalesce("_prior", F.lit(0))).cast("int"))
+                            .drop("_prior"))
+            judged = judge_clicks(numbered, limit).persist()
+            try:
+                for route, outcome in zip(CAP_ROUTES, ("pass", "warn", "drop")):
+                    (judged.where(F.col("outcome") == outcome)
+                     .write.mode("overwrite").parquet(f"{out_dir}/{route}/batch_id={batch_id}"))
+            finally:
+                judged.unpersist()
+            (b.groupBy(*CAP_KEY).agg(F.count(F.lit(1)).alias("n"))
+             .write.mode("overwrite").partitionBy("day").parquet(f"{counts_dir}/batch_id={batch_id}"))
+        finally:
+            b.unpersist()
+
+    run_available(table_stream(spark, source_dir, "ad_clicks", max_files, glob), checkpoint,
+                  foreach_batch=per_batch)
+
+
+def click_cap_result(spark: SparkSession, out_dir: str, routes=CAP_ROUTES) -> DataFrame:
+    """Every judged click written by :func:`run_click_cap` for the given routes."""
+    parts = [spark.read.parquet(f"{out_dir}/{r}").drop("batch_id") for r in routes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_average_celsius(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
