@@ -107,3 +107,19 @@ def test_login_pair_state_spans_arrivals_and_expires(spark):
     # user 1 pairs across the first two arrivals and twice later; user 3 pairs within one second
     assert sum(want.values()) == 4
     assert got == want
+
+
+def test_click_counts_of_a_replayed_batch_leave_out_its_own_earlier_attempt(spark, tmp_path):
+    import datetime as dt
+    from tidemark.streaming.jobs import _counts_before
+    counts = str(tmp_path / "_counts")
+    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    schema = "user_id long, province string, day date, n long"
+    for batch_id, rows in ((0, [(1, "p", d1, 3), (2, "p", d1, 1)]),
+                           (1, [(1, "p", d1, 4), (1, "p", d2, 9)])):
+        spark.createDataFrame(rows, schema).write.partitionBy("day").parquet(f"{counts}/batch_id={batch_id}")
+    assert _counts_before(spark, str(tmp_path / "absent"), 0, [d1]) is None
+    got = {(r.user_id, r.day): r._prior for r in _counts_before(spark, counts, 1, [d1, d2]).collect()}
+    assert got == {(1, d1): 3, (2, d1): 1}
+    got = {(r.user_id, r.day): r._prior for r in _counts_before(spark, counts, 2, [d1]).collect()}
+    assert got == {(1, d1): 7, (2, d1): 1}
