@@ -20,7 +20,7 @@ ENCODERS = {p: (Encoder(p, d), Tokenizer.from_file(p)) for p, d in ((WORD, True)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from(list("aB'st.9 \n\t\r ́é<|\x1c\x85")) | st.characters(codec="utf-8"), max_size=40))
+@given(st.text(alphabet=st.sampled_from(list("aB'st.9!_ \n\t\r ́é<|\x1c\x85")) | st.characters(codec="utf-8"), max_size=40))
 def test_ids_equal_the_library(text):
     for own, library in ENCODERS.values():
         assert own.ids(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids

@@ -6,6 +6,10 @@ cut at such points, each distinct piece is encoded by the library once per
 worker process, and the ids of a text are its pieces' ids in order. Texts
 for which these cuts aren't certain to be harmless are encoded whole: those
 with runs of white space, white space beyond ASCII, or special tokens.
+
+A piece made only of Latin letters needs no normalising or splitting, so it
+goes straight to the library's merge model; marks at its end are looked up
+on their own.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ import numpy as np
 
 from tidemark.llm.common import CACHED_WORDS
 
+#: Marks that may end a word; a run of them never shares a token with the letter before it.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_ASCII_LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
 _UNSURE = re.compile(rb"<\||\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _RUNS = (b"  ", b" \n", b"\n ", b"\n\n")
 _RARE_SPACES = (b"\t", b"\r", b"\x0b", b"\x0c")
@@ -27,6 +35,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _ByteLetters(dict):
+    """The letters by which the library's models write the bytes of a character."""
+
+    def __missing__(self, character: str) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        (written, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(character)
+        self[character] = written
+        return written
+
+
 class Encoder(dict):
     """Piece of text to its ids as bytes of little-endian 16- or 32-bit integers."""
 
@@ -36,6 +55,8 @@ class Encoder(dict):
         super().__init__()
         self.library = Tokenizer.from_file(path)
         self.drops_space = drops_space
+        self.letters = _ByteLetters()
+        self.marks: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
 
     def whole(self, text: bytes) -> bytes:
@@ -45,9 +66,28 @@ class Encoder(dict):
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        value = self[piece] = self.whole(piece if self.drops_space or piece[:1] == b"\n" else b" " + piece)
+        value = self[piece] = self.piece(piece)
         return value
 
+    def piece(self, piece: bytes) -> bytes:
+        """Ids of a piece; it follows a space unless it begins with a line feed."""
+        stem = piece.rstrip(_MARKS)
+        if len(stem) < len(piece) and stem and stem[-1] in _ASCII_LETTERS:
+            return self[stem] + self.after_letter(piece[len(stem):])
+        word = piece.decode("utf-8", "replace")
+        if word.isalpha() and max(word) < "\u0100":
+            letters = "".join(map(self.letters.__getitem__, word.lower() if self.drops_space else " " + word))
+            return np.array([t.id for t in self.library.model.tokenize(letters)], self.dtype).tobytes()
+        return self.whole(piece if self.drops_space or piece[:1] == b"\n" else b" " + piece)
+
+    def after_letter(self, marks: bytes) -> bytes:
+        """Ids of a run of marks that directly follows a letter."""
+        if marks not in self.marks:
+            if len(self.marks) >= CACHED_WORDS // 10:
+                self.marks.clear()
+            self.marks[marks] = self.whole(marks)
+        return self.marks[marks]
+
     def ids(self, text: bytes) -> np.ndarray:
         """The ids of a whole text, without special tokens."""
         if _UNSURE.search(text):
