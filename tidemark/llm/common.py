@@ -95,3 +95,19 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
         out *= np.uint64(_ODD)
         out += hashes[i:i + n]
     return mix(out)
+
+
+def keep_rows(docs: DataFrame, judge) -> DataFrame:
+    """The rows of ``docs``, all columns included, for whose texts ``judge`` says yes.
+
+    ``judge`` is made once per task: called without arguments it gives a
+    function from a list of texts (bytes) to a list of booleans.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = judge()
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).fill_null("").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(keep(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
