@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_and_text, pairs, read_table
+from tidemark.llm.common import id_and_text, keep_rows, pairs, read_table
 from tidemark.llm.labelled import Adam, labelled_sample, prior_shift, remainder, sigmoid
 
 FILTERS = 24
@@ -161,6 +161,17 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, score double")
 
 
+def accepted(docs: DataFrame, network: ByteNetwork, least: float = ACCEPTED) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose texts score ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def judge():
+        tables = shared.value.pair_tables()
+        return lambda texts: [score(shared.value, tables, t) >= least for t in texts]
+
+    return keep_rows(docs, judge)
+
+
 def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents``; labels of every fifth document, by its id's checksum, are held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
