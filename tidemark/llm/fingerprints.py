@@ -2,8 +2,8 @@
 
 Very common terms say little about a document and very rare ones are often
 typing errors, so only terms within a band of document frequency count. The
-band's terms are dealt at random into ``SUBSETS`` lexicons; a document's
-fingerprint has one hash for each, of the set of its terms there, and one of
+band's terms are dealt at random into ``SUBSETS`` lexicons, half of them large,
+for short texts, and half small, for long ones; a document's fingerprint has one hash for each, of the set of its terms there, and one of
 all its terms. A set's hash is the XOR of its terms' hashes, which, like a hash
 of the sorted terms, depends on nothing but the set. Small changes to a text
 leave most hashes as they are.
@@ -23,7 +23,7 @@ from tidemark.llm.common import read_table
 from tidemark.llm.near_copies import stored
 
 RARE, COMMON = 0.002, 0.05
-SUBSETS = 32
+SUBSETS = 48
 _BREAKS = r"[\s\p{Punct}]+"
 
 
@@ -36,8 +36,10 @@ def lexicon(texts: DataFrame, rare: float = RARE, common: float = COMMON) -> Dat
     """(term, subset) of the terms that stand in a share of ``rare`` to ``common`` of all texts, and in two at least."""
     n = texts.count()
     counts = texts.select(_terms("text").alias("word")).where("word != ''").groupBy(F.xxhash64("word").alias("term")).count()
+    slot = F.pmod(F.xxhash64("term"), F.lit(1024))  # 24 lexicons of 32 slots, 24 of 4, and slots that none takes
+    subset = F.when(slot < 768, F.floor(slot / 32)).when(slot < 864, 24 + F.floor((slot - 768) / 4))
     return (counts.where((F.col("count") >= max(2, rare * n)) & (F.col("count") <= common * n))
-            .select("term", F.pmod(F.xxhash64("term"), F.lit(SUBSETS)).cast("int").alias("subset")))
+            .select("term", subset.cast("int").alias("subset")).where("subset is not null"))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], words: DataFrame) -> DataFrame:

@@ -87,9 +87,11 @@ def owned_elsewhere(hashes: np.ndarray, docs: np.ndarray, earlier: bool) -> tupl
 
 
 def _answers(docs: np.ndarray, tags: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if not len(docs):
+        return
     order = np.lexsort((places, tags, docs))
     docs, tags, places = docs[order], tags[order], places[order].astype("<i8")
-    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1]))) if len(docs) else np.zeros(0, int)
+    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])))
     parts = [places[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(docs)), strict=True)]
     yield pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(tags[new]), pa.array(parts, pa.binary())], ["doc_id", "tag", "places"])
 
