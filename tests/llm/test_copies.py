@@ -76,3 +76,21 @@ def test_one_of_each_keeps_columns_and_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted([(2, text + " x", 2), (None, text, 3), (5, None, 4), (6, "", 5)], key=str)
     assert N.one_of_each(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("block", [4, 1024])
+def test_groups_in_one_bucket_are_joined_where_texts_are_alike(spark, monkeypatch, block):
+    monkeypatch.setattr(N, "BLOCK_TEXTS", block)
+    rng = np.random.default_rng(1)
+    sets = {i: sorted(rng.choice(30, rng.integers(5, 30), replace=False).tolist()) for i in range(40)}
+    placed = [(i % 3, i, i // 4 * 4) for i in range(40)]
+    got = {(r.a, r.b) for r in N.links_across(spark.createDataFrame(placed, "bucket long, node long, group long"),
+                                              spark.createDataFrame(list(sets.items()), "node long, runs array<long>"), 60).collect()}
+    alike = {(a, b) for a in sets for b in sets if a % 3 == b % 3 and a // 4 != b // 4
+             and 100 * len({*sets[a]} & {*sets[b]}) >= 60 * len({*sets[a]} | {*sets[b]})}
+    assert got <= alike and alike
+    joined = N.connected(spark.createDataFrame([(a, b) for a, b in got], "a long, b long")).collect()
+    wanted = N.connected(spark.createDataFrame([(a // 4 * 4 + 1000, b // 4 * 4 + 1000) for a, b in alike], "a long, b long")).collect()
+    lead = {r.node: r.group for r in N.connected(spark.createDataFrame(
+        [(a, b) for a, b in got] + [(i, i // 4 * 4) for i in range(40)], "a long, b long")).collect()}
+    assert joined and {lead[r.node - 1000] == lead[r.group - 1000] for r in wanted} == {True}

@@ -13,7 +13,8 @@
    its buckets; then with the first texts of its other buckets, where the two
    aren't connected yet; then texts of one bucket that still are in different
    groups. After the third step every two texts that share a bucket have been
-   compared or are connected.
+   compared or are connected. That step compares inside tasks, and only links
+   leave them.
 5. Links are joined to groups by repeatedly pointing each text to the smallest
    text that its neighbours know.
 
@@ -35,6 +36,7 @@ from tidemark.session import scratch_dir
 BANDS = 44
 ROWS_PER_BAND = 7
 CIRCLE = 1 << 20
+BLOCK_TEXTS = 1024
 SEED = np.uint64(0x51ED270B)
 
 
@@ -132,6 +134,64 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(shared * 100 >= (F.size("a_runs") + F.size("b_runs") - shared) * percent).select("a", "b"))
 
 
+def _across(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """For each text outside the largest group, one similar text in each other group, if there is one."""
+    size = np.array([len(s) for s in sets])
+    starts = np.cumsum(size) - size
+    found, code = np.unique(np.concatenate(sets), return_inverse=True)
+    names, member = np.unique(groups, return_inverse=True)
+    here = np.zeros(len(found), bool)
+    links = []
+    for x in np.flatnonzero(member != np.bincount(member).argmax()):
+        mine = code[starts[x]:starts[x] + size[x]]
+        here[mine] = True
+        shared = np.add.reduceat(here[code], starts, dtype=np.int64)
+        here[mine] = False
+        alike = np.flatnonzero((shared * 100 >= (size + size[x] - shared) * percent) & (member != member[x]))
+        links += [(int(nodes[x]), int(nodes[y])) for y in alike[np.unique(member[alike], return_index=True)[1]]]
+    return links
+
+
+def links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between texts of one bucket that are in different groups so far.
+
+    ``placed`` has bucket, node and group. Buckets whose texts are all in one
+    group are left out. Texts of a large bucket are dealt into blocks, and each
+    two blocks meet in a task of their own; only links leave it, one for each
+    text and other group, which is all that joining groups needs.
+    """
+    counted = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"))
+    mixed = counted.where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (placed.join(mixed, "bucket").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "group"))
+    met = dealt.join(sets, "node").select("bucket", "i", "j", "node", "group", "runs")
+    cell = ["bucket", "i", "j"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def link(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            whole = pa.Table.from_batches(parts).combine_chunks()
+            runs = [r.values.to_numpy() for r in whole["runs"]]
+            pairs_ = _across(whole["node"].to_numpy(), whole["group"].to_numpy(), runs, percent)
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs_], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = np.column_stack([batch.column(k).to_numpy() for k in range(3)])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if held and any(held[-1].column(k)[0] != batch.column(k)[a] for k in range(3)):
+                    yield link(held)
+                    held = []
+                if b > a:
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield link(held)
+
+    return met.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(run, "a long, b long").distinct()
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id that links lead to.
 
@@ -172,12 +232,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
     groups = stored(connected(links), "groups")
 
     placed = spots.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-    placed = placed.join(mixed, "bucket")
-    left = placed.select("bucket", F.col("node").alias("a"), F.col("group").alias("a_group"))
-    right = placed.select("bucket", F.col("node").alias("b"), F.col("group").alias("b_group"))
-    rest = left.join(right, "bucket").where("a > b and a_group != b_group").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(confirmed(rest, sets, percent), "confirmed"))
+    links = links.unionByName(stored(links_across(placed, sets, percent), "confirmed"))
 
     copies = full.join(texts, ["h1", "h2", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a != b")
     groups = connected(links.unionByName(copies))
