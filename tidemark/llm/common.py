@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import table_path
 
-#: Words remembered per worker process; about 100 MB. The cache starts anew when full.
-CACHED_WORDS = 600_000
+#: Words remembered per worker process; about 200 MB. The cache starts anew when full.
+CACHED_WORDS = 1_200_000
 
 #: Upper bound of one Arrow batch, so that very long documents travel in smaller groups.
 BATCH_BYTES = "32m"

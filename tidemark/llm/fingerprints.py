@@ -24,6 +24,7 @@ from tidemark.llm.near_copies import stored
 
 RARE, COMMON = 0.002, 0.05
 SUBSETS = 48
+NO_ID = -(1 << 63)
 _BREAKS = r"[\s\p{Punct}]+"
 
 
@@ -65,21 +66,20 @@ def written(hashes: str) -> Column:
 
 
 def followers(keys: DataFrame) -> DataFrame:
-    """(doc_id, tag) with the document that follows in descending order; the first follows the last.
+    """(id, tag) with the document that follows in descending order; the first follows the last.
 
     Documents are ordered in ranges, each on its own, and ranges are joined by
     their first documents, one row per range.
     """
-    ranged = stored(keys.distinct().repartitionByRange("doc_id", "tag").withColumn("part", F.spark_partition_id()), "order")
-    key = F.struct("doc_id", "tag")
+    ranged = stored(keys.distinct().repartitionByRange("id", "tag").withColumn("part", F.spark_partition_id()), "order")
+    key = F.struct("id", "tag")
     first = ranged.groupBy("part").agg(F.max(key).alias("first"))
-    by_part = W.orderBy("part")
     top = F.max("first").over(W.partitionBy())
-    first = first.select("part", F.coalesce(F.lag("first").over(by_part), top).alias("after"))
-    along = W.partitionBy("part").orderBy(F.desc("doc_id"), F.desc("tag"))
+    first = first.select("part", F.coalesce(F.lag("first").over(W.orderBy("part")), top).alias("after"))
+    along = W.partitionBy("part").orderBy(F.desc("id"), F.desc("tag"))
     return (ranged.withColumn("next", F.lead(key).over(along)).join(F.broadcast(first), "part")
             .withColumn("next", F.coalesce("next", "after"))
-            .select("doc_id", "tag", F.col("next.doc_id").alias("next_id"), F.col("next.tag").alias("next_tag")))
+            .select("id", "tag", "n_chars", F.col("next.id").alias("next_id"), F.col("next.tag").alias("next_tag")))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -91,36 +91,35 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited_sha256, fingerprint, edited_fingerprint, and the likeness of the
     document's fingerprint to the edited text's (near_edited) and the next
     document's (near_next). Null texts count as empty. Rows equal in id and text
-    count as one document in the order, and each gets the result.
+    count as one document in the order, and each gets the result. Rows without
+    an id come last, as the lowest 64-bit number would, which stands for them.
+
+    Texts are dealt by id once; of the next document, only the part that is
+    needed travels.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     words = stored(lexicon(texts), "lexicon")
-    texts = texts.withColumn("tag", F.xxhash64("text")).withColumn("n_chars", F.length("text").cast("long"))
-    order = stored(followers(texts.select("doc_id", "tag")), "followers")
-    sizes = stored(texts.select("doc_id", "tag", "n_chars").distinct(), "sizes")
-    same = lambda a, b: F.col(a[0]).eqNullSafe(F.col(b[0])) & F.col(a[1]).eqNullSafe(F.col(b[1]))
-
-    # What each document needs from the next one, cut before it travels.
-    wanted = (order.join(sizes.select(F.col("doc_id").alias("d"), F.col("tag").alias("t"), "n_chars"), same(("doc_id", "tag"), ("d", "t")))
-              .select(F.col("doc_id").alias("for_id"), F.col("tag").alias("for_tag"), "next_id", "next_tag", F.floor(F.col("n_chars") / 2).cast("int").alias("half")))
-    copies = texts.withColumn("copy", F.row_number().over(W.partitionBy("doc_id", "tag").orderBy("n_chars")))
-    heads = (copies.where("copy = 1").join(wanted, same(("doc_id", "tag"), ("next_id", "next_tag")))
-             .select("for_id", "for_tag", "next_id", "next_tag", F.expr("substring(text, 1, half)").alias("head")))
-    edited = copies.join(heads, same(("doc_id", "tag"), ("for_id", "for_tag"))).select(
-        "doc_id", "tag", "copy", "n_chars", "next_id", "next_tag", "text",
-        F.concat(F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 2) as int))"), "head").alias("edited"))
-    keys = ["doc_id", "tag", "copy", "n_chars", "next_id", "next_tag", "sha", "is_edited"]
+    texts = texts.select("id", F.xxhash64("text").alias("tag"), "text")
+    order = stored(followers(texts.select("id", "tag", F.length("text").cast("long").alias("n_chars"))), "followers")
+    wanted = order.select(F.col("id").alias("for_id"), F.col("tag").alias("for_tag"), F.col("next_id").alias("id"),
+                          F.col("next_tag").alias("tag"), "n_chars")
+    heads = (wanted.join(texts, ["id", "tag"])
+             .select(F.col("for_id").alias("id"), F.col("for_tag").alias("tag"), F.col("id").alias("next_id"), F.col("tag").alias("next_tag"),
+                     F.expr("substring(text, 1, cast(n_chars div 2 as int))").alias("head")).dropDuplicates(["id", "tag"]))
+    edited = texts.join(heads, ["id", "tag"]).withColumn("n_chars", F.length("text").cast("long")).select(
+        "id", "tag", F.monotonically_increasing_id().alias("row"), "n_chars", "next_id", "next_tag", "text",
+        F.concat(F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"), "head").alias("edited"))
+    keys = ["id", "tag", "row", "n_chars", "next_id", "next_tag", "sha"]
     versions = edited.withColumn("sha", F.sha2("edited", 256)).select(
-        *keys[:-1], F.inline(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
-                                     F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
-    hashed = fingerprints(versions, keys, words).groupBy(*keys[:-1]).agg(
-        F.max(F.when(~F.col("is_edited"), F.col("hashes"))).alias("own"), F.max(F.when(F.col("is_edited"), F.col("hashes"))).alias("changed"))
-    hashed = stored(hashed, "fingerprints")
-    after = hashed.where("copy = 1").select(F.col("doc_id").alias("d"), F.col("tag").alias("t"), F.col("own").alias("following"))
-    return hashed.join(after, same(("next_id", "next_tag"), ("d", "t"))).select(
-        "doc_id", "n_chars", F.col("sha").alias("edited_sha256"), written("own").alias("fingerprint"),
-        written("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
-        likeness("own", "following").alias("near_next"))
+        *keys, F.inline(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
+                                F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
+    hashed = stored(fingerprints(versions, [*keys, "is_edited"], words).groupBy(*keys).agg(
+        F.max(F.when(~F.col("is_edited"), F.col("hashes"))).alias("own"), F.max(F.when(F.col("is_edited"), F.col("hashes"))).alias("changed")), "fingerprints")
+    after = hashed.select(F.col("id").alias("next_id"), F.col("tag").alias("next_tag"), F.col("own").alias("following")).dropDuplicates(["next_id", "next_tag"])
+    return hashed.join(after, ["next_id", "next_tag"]).select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_chars", F.col("sha").alias("edited_sha256"),
+        written("own").alias("fingerprint"), written("changed").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:

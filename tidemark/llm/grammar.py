@@ -38,8 +38,8 @@ from tidemark.session import scratch_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_TOKENS = 500_000
-ROUNDS = 6
-LEAST_COUNT = 16
+ROUNDS = 4
+LEAST_COUNT = 32
 NEW_SYMBOLS = 4096
 NO_ID = -(1 << 63)
 

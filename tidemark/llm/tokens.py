@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from operator import attrgetter
 
 import numpy as np
 
@@ -23,6 +25,7 @@ from tidemark.llm.common import CACHED_WORDS
 
 #: Marks that may end a word; a run of them never shares a token with the letter before it.
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_ID = attrgetter("id")
 _ASCII_LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 _UNSURE = re.compile(rb"<\||\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -55,6 +58,7 @@ class Encoder(dict):
         super().__init__()
         self.library = Tokenizer.from_file(path)
         self.drops_space = drops_space
+        self.code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
         self.letters = _ByteLetters()
         self.marks: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
@@ -71,14 +75,27 @@ class Encoder(dict):
 
     def piece(self, piece: bytes) -> bytes:
         """Ids of a piece; it follows a space unless it begins with a line feed."""
+        if piece[:1] == b"\n" and not self.drops_space:
+            return self.after_letter(b"\n") + self.bare(piece[1:])
         stem = piece.rstrip(_MARKS)
         if len(stem) < len(piece) and stem and stem[-1] in _ASCII_LETTERS:
             return self[stem] + self.after_letter(piece[len(stem):])
-        word = piece.decode("utf-8", "replace")
-        if word.isalpha() and max(word) < "\u0100":
-            letters = "".join(map(self.letters.__getitem__, word.lower() if self.drops_space else " " + word))
-            return np.array([t.id for t in self.library.model.tokenize(letters)], self.dtype).tobytes()
-        return self.whole(piece if self.drops_space or piece[:1] == b"\n" else b" " + piece)
+        return self.bare(piece, b"" if self.drops_space else b" ")
+
+    def bare(self, piece: bytes, before: bytes = b"") -> bytes:
+        """Ids of ``before`` and a piece, taken as the beginning of a text."""
+        stem = piece.rstrip(_MARKS)
+        if stem.isalpha():  # ASCII letters, which stand for themselves
+            letters = (stem.lower() if self.drops_space else stem).decode()
+        else:
+            word = stem.decode("utf-8", "replace")
+            if not word.isalpha() or max(word) >= "\u0100" or len(stem) < len(piece) and stem[-1] not in _ASCII_LETTERS:
+                return self.whole(before + piece)
+            letters = "".join(map(self.letters.__getitem__, word.lower() if self.drops_space else word))
+        if before:
+            letters = self.letters[" "] + letters
+        ids = array(self.code, map(_ID, self.library.model.tokenize(letters))).tobytes()
+        return ids + self.after_letter(piece[len(stem):]) if len(stem) < len(piece) else ids
 
     def after_letter(self, marks: bytes) -> bytes:
         """Ids of a run of marks that directly follows a letter."""
@@ -97,7 +114,7 @@ class Encoder(dict):
         if any(x in text for x in _RUNS) or any(x in text for x in _RARE_SPACES):
             return np.frombuffer(self.whole(text), self.dtype)
         first, *rest = text.replace(b"\n", b" \n").split(b" ")
-        return np.frombuffer(self.whole(first) + b"".join(map(self.__getitem__, rest)), self.dtype)
+        return np.frombuffer(self.bare(first) + b"".join(map(self.__getitem__, rest)), self.dtype)
 
 
 _ENCODERS: dict[tuple[str, bool], Encoder] = {}
