@@ -82,7 +82,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
 
 
 SENSOR_LINE = ("^SensorReading\\{id='([^']*)', timestamp=(-?\\d+), "
-               "temperature=(-?\\d+(?:\\.\\d+)?(?:[eE][-+]?\\d+)?)\\}$")
+               "temperature=(-?\\d+(?:\\.\\d+)?(?:[eE][-+]?\\d+)?)\\}\\z")
 
 
 def parse_sensor_lines(lines: DataFrame, line_col: str = "value") -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Relational building blocks: guarded broadcast lookups, rows from collections.
+"""Relational building blocks: dimension lookups, rows from collections.
 
 Joins, set operations and keyed aggregates are Spark's own
 (``join``, ``unionByName``, ``intersect``, ``groupBy``); what lives here
@@ -10,25 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, seq: str | None = None,
-                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, seq: str | None = None) -> DataFrame:
     """Left-join ``df`` to a dimension table on ``key``; a miss gives nulls.
 
     A repeated dimension key keeps its last row by ``seq`` (or any row when
-    no ``seq`` is given). The dimension is broadcast only after its row
-    count has been checked against ``max_rows``; beyond that the lookup is
-    an ordinary shuffled join.
+    no ``seq`` is given). Spark broadcasts the dimension where its
+    measured size is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
+    both sides otherwise.
     """
     cols = [c for c in dim.columns if c != key]
     order = F.col(seq) if seq else F.lit(0)
     d = (dim.where(F.col(key).isNotNull())
          .groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_d"))
          .select(key, *[F.col("_d." + c).alias(c) for c in cols if c != seq]))
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(d) if small else d, key, "left")
+    return df.join(d, key, "left")
 
 
 def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:

@@ -33,10 +33,16 @@ def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
+def _keyed(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the group's columns as one struct, which joins to itself also where a column is null."""
+    return df.withColumn("_g", F.struct(*group))
+
+
 def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                       bucket: Column, seq_col: str = "seq") -> DataFrame:
     """Add the 1-based position of each row within its group."""
-    group = list(group)
+    df = _keyed(df, group)
+    group = ["_g"]
     b = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(*group, "_b").orderBy(*_cols(order))
     ranked = b.withColumn("_r", F.row_number().over(w_in))
@@ -45,7 +51,7 @@ def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     offsets = counts.select(*group, "_b", F.coalesce(F.sum("_c").over(w_b), F.lit(0)).alias("_o"))
     return (ranked.join(offsets, [*group, "_b"])
             .withColumn(seq_col, (F.col("_o") + F.col("_r")).cast("int"))
-            .drop("_b", "_r", "_o"))
+            .drop("_g", "_b", "_r", "_o"))
 
 
 def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
@@ -55,7 +61,8 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     ``order`` must be ascending column names; the first row of a group gets
     nulls. Ties in the order are broken arbitrarily but consistently.
     """
-    group, order, cols = list(group), list(order), list(cols)
+    df = _keyed(df, group)
+    group, order, cols = ["_g"], list(order), list(cols)
     b = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(*group, "_b").orderBy(*order)
     x = b.withColumn("_r", F.row_number().over(w_in))
@@ -69,7 +76,7 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     for c in cols:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_r") == 1, F.col("_pl")["_v_" + c]).otherwise(F.col(prefix + c)))
-    return joined.drop("_b", "_r", "_pl")
+    return joined.drop("_g", "_b", "_r", "_pl")
 
 
 def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
@@ -80,7 +87,8 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
     With ``group_min``, also add the smallest value of that column over the
     whole group (taken from the per-bucket summary, so no extra shuffle).
     """
-    group, order = list(group), list(order)
+    df = _keyed(df, group)
+    group, order = ["_g"], list(order)
     b = df.withColumn("_b", bucket)
     w_in = (Window.partitionBy(*group, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
@@ -97,13 +105,14 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
     return (x.join(offsets, [*group, "_b"])
             .withColumn(out, F.when(F.col("_o").isNull(), F.col("_in"))
                         .otherwise(F.col("_o") + F.col("_in")))
-            .drop("_b", "_in", "_o"))
+            .drop("_g", "_b", "_in", "_o"))
 
 
 def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
                 value: Column, out: str) -> DataFrame:
     """Add the running maximum of ``value`` (any orderable, e.g. a struct)."""
-    group, order = list(group), list(order)
+    df = _keyed(df, group)
+    group, order = ["_g"], list(order)
     b = df.withColumn("_b", bucket).withColumn("_v", value)
     w_in = (Window.partitionBy(*group, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
@@ -114,7 +123,7 @@ def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
     return (x.join(offsets, [*group, "_b"])
             .withColumn(out, F.when(F.col("_o").isNull(), F.col("_in"))
                         .otherwise(F.greatest("_o", "_in")))
-            .drop("_b", "_v", "_in", "_o"))
+            .drop("_g", "_b", "_v", "_in", "_o"))
 
 
 def _materialized(df: DataFrame) -> DataFrame:

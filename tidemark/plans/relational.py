@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,16 @@ FROM ad_clicks GROUP BY province
 """
 
 
-def table_lifecycle(spark: SparkSession, folder: str, name: str = "city_population_copy") -> DataFrame:
+def table_lifecycle(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Create a table if absent, test it exists, list it, then drop it if present.
 
     Returns one row per step with the table's existence and row count at
-    that step. The table lives in a fresh folder under the checkpoint root.
+    that step. The table gets a new name unless one is given, and lives in a
+    fresh folder under the checkpoint root. A table that was there before is
+    left in place.
     """
+    name = name or f"city_population_{uuid.uuid4().hex[:12]}"
+    ours = not spark.catalog.tableExists(name)
     location = scratch_dir(spark, "table-lifecycle")
     read_table(spark, folder, "city_population").createOrReplaceTempView("_lifecycle_source")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}' "
@@ -60,7 +66,8 @@ def table_lifecycle(spark: SparkSession, folder: str, name: str = "city_populati
     steps.append(("create_if_absent", name, exists, rows))
     listed = [t.name for t in spark.catalog.listTables() if t.name == name]
     steps.append(("list", name, bool(listed), rows))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if ours:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     steps.append(("drop_if_present", name, spark.catalog.tableExists(name), None))
     spark.catalog.dropTempView("_lifecycle_source")
     return spark.createDataFrame(steps, "step string, table_name string, present boolean, rows bigint")

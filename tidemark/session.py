@@ -61,14 +61,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always read from
-    the session. Only when it is unset (a local session) a fresh local folder
-    is made and recorded in the session, so later calls agree.
+    the session. Where it is unset, the folder given to ``setCheckpointDir``
+    counts; a local session without either gets a fresh local folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        known = context._jsc.sc().getCheckpointDir()
+        if known.isDefined():
+            return known.get().rstrip("/")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
+        return context._jsc.sc().getCheckpointDir().get().rstrip("/")
     return root.rstrip("/")
 
 

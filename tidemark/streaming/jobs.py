@@ -183,7 +183,9 @@ def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int, days: li
     from pyspark.errors import AnalysisException
     try:
         deltas = spark.read.parquet(counts_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written so far
+            raise
         return None
     return (deltas.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
             .groupBy(*CAP_KEY).agg(F.sum("n").alias("_prior")))
