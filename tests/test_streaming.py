@@ -94,6 +94,7 @@ def test_login_pair_state_spans_arrivals_and_expires(spark):
         [(1, "a", "fail", t0 + 1), (2, "b", "success", t0 + 2), (2, "b", "fail", t0 + 3)],
         [(1, "a", "fail", t0 + 50), (1, "a", "fail", t0 + 51), (1, "a", "fail", t0 + 52),
          (2, "b", "fail", t0 + 60)],
+        [(9, "z", "success", t0 + 1000)],  # a pair is reported once the newest event is past the delay
     ]
     schema = SCHEMAS["login_events"]
     src, ckpt, out = _dirs(3)
@@ -123,3 +124,74 @@ def test_click_counts_of_a_replayed_batch_leave_out_its_own_earlier_attempt(spar
     assert got == {(1, d1): 3, (2, d1): 1}
     got = {(r.user_id, r.day): r._prior for r in _counts_before(spark, counts, 2, [d1]).collect()}
     assert got == {(1, d1): 7, (2, d1): 1}
+
+
+T0 = 1_772_409_600
+
+
+def _disordered(rows, at, delay, parts, rnd):
+    """Rows in ``parts`` arrivals, each up to ``delay`` s late; some are delivered again in that time."""
+    arriving = [(row[at] + rnd.randint(0, delay), row) for row in rows]
+    arriving += [(row[at] + rnd.randint(0, delay), row) for row in rows if rnd.random() < 0.2]
+    arriving.sort(key=lambda x: x[0])
+    cuts = [0, *sorted(rnd.sample(range(1, len(arriving)), parts - 1)), len(arriving)]
+    return [[row for _, row in arriving[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def test_order_verdicts_do_not_depend_on_arrival(spark):
+    rnd = random.Random(11)
+    rows = []
+    for oid in range(60):
+        c = T0 + rnd.randint(0, 6000)
+        rows.append((oid, "create", None, c))
+        if oid % 3:
+            rows.append((oid, "pay", f"t{oid}", c + rnd.choice([-5, 0, 1, 2, 899, 900, 1500])))
+        if oid % 5 == 0:
+            rows.append((oid, "create", None, c + rnd.choice([2, 600, 3000])))
+    rows.append((99, "pay", "t99", T0 + 5))
+    schema = SCHEMAS["order_events"]
+    src, ckpt, out = _dirs(3)
+    arrivals = _disordered(rows, 3, 600, 4, rnd)
+    for part in [*arrivals, [(-1, "create", None, T0 + 50_000)]]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        run_available(jobs.order_timeouts_stream(stream, "10 minutes"), ckpt, fmt="parquet", path=out)
+    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    every = spark.createDataFrame([r for part in arrivals for r in part], schema)
+    assert got == Counter(tuple(r) for r in orders.order_timeouts(every).collect())
+
+
+def test_login_pairs_do_not_depend_on_arrival(spark):
+    from tidemark.operators import logins
+    rnd = random.Random(12)
+    rows = [(rnd.randint(1, 4), rnd.choice(["a", None]), rnd.choice(["fail", "fail", "success"]),
+             T0 + rnd.randint(0, 400)) for _ in range(400)]
+    schema = SCHEMAS["login_events"]
+    src, ckpt, out = _dirs(3)
+    arrivals = _disordered(rows, 3, 50, 4, rnd)
+    for part in [*arrivals, [(9, None, "success", T0 + 5000)]]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        run_available(jobs.login_fail_pairs_stream(stream), ckpt, fmt="parquet", path=out)
+    got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
+    every = spark.createDataFrame([r for part in arrivals for r in part], schema)
+    want = Counter(tuple(r) for r in logins.login_fail_pairs(every).collect())
+    assert sum(want.values()) > 20 and got == want
+
+
+def test_click_cap_does_not_depend_on_arrival_and_keeps_late_clicks_apart(spark):
+    from tidemark.operators import ads
+    rnd = random.Random(13)
+    rows = [(rnd.randint(1, 3), rnd.randint(1, 2), rnd.choice(["p", None]), rnd.choice(["c", None]),
+             T0 + rnd.randint(0, 600)) for _ in range(300)]
+    schema = SCHEMAS["ad_clicks"]
+    src, ckpt, out = _dirs(3)
+    arrivals = _disordered(rows, 4, 50, 3, rnd)
+    late = (1, 1, "p", "c", T0 - 5000)
+    for part in [*arrivals, [late]]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(src)
+        jobs.run_click_cap(spark, src, ckpt, out, glob="*.parquet", limit=20)
+    want = ads.cap_ad_clicks(spark.createDataFrame([r for part in arrivals for r in part], schema), limit=20)
+    got = jobs.click_cap_result(spark, out).select(*want.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/late").drop("batch_id").collect()] == [late]

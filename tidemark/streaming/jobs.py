@@ -66,107 +66,114 @@ def hot_items_from_panes(spark: SparkSession, out_dir: str, size: int = 3600, sl
                          F.col("views").cast("bigint").alias("views"), F.col("rank").cast("int").alias("rank"))
 
 
-ORDER_STATE_SCHEMA = "c long, pays array<long>"
+ORDER_STATE_SCHEMA = "created long, pays array<long>, decided boolean"
 ORDER_RESULT_SCHEMA = "order_id long, result_msg string"
 
 
-def order_timeout_state(within_s: int = 900):
-    """Per-order state function: first create, buffered pays and a deadline timer.
+def order_timeout_state(within_s: int = 900, remember_s: int = 86_400):
+    """Per-order state function: gather creates and pays, decide once.
 
-    A pay in ``[create, create + within)`` reports the order paid; the
-    event-time timer at ``create + within`` reports it timed out. Pays seen
-    before their create wait in state until the create arrives.
+    The verdict waits until the watermark passes ``first create + within``.
+    No earlier create and no pay in time can be accepted after that, so the
+    order in which rows arrive and rows delivered twice change nothing. The
+    order is then remembered for ``remember_s`` more seconds of event time, in
+    which further creates give no second verdict. Pays without a create are
+    forgotten once every create they could belong to would come too late.
     """
     import pandas as pd
 
     def fn(key, pdfs, state):
         (order_id,) = key
+        created, pays, decided = state.get if state.exists else (None, [], False)
+        pays = list(pays)
+        now_ms = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({"order_id": [order_id], "result_msg": ["timeout"]})
-            return
-        c, pays = (state.get[0], list(state.get[1] or [])) if state.exists else (None, [])
-        for pdf in pdfs:
-            creates = pdf.loc[pdf["event_type"] == "create", "ts_s"]
-            if len(creates):
-                m = int(creates.min())
-                c = m if c is None else min(c, m)
-            pays.extend(int(x) for x in pdf.loc[pdf["event_type"] == "pay", "ts_s"])
-        if c is None:
-            state.update((None, pays))
-            return
-        if any(c <= p < c + within_s for p in pays):
-            state.remove()
-            yield pd.DataFrame({"order_id": [order_id], "result_msg": ["payed successfully"]})
-            return
-        deadline_ms = (c + within_s) * 1000
-        if deadline_ms <= state.getCurrentWatermarkMs():
-            state.remove()
-            yield pd.DataFrame({"order_id": [order_id], "result_msg": ["timeout"]})
-            return
-        state.update((c, []))
-        state.setTimeoutTimestamp(deadline_ms)
+            if created is None or decided:
+                state.remove()
+                return
+            paid = any(created <= p < created + within_s for p in pays)
+            pays, decided = [], True
+            yield pd.DataFrame({"order_id": [order_id], "result_msg": ["payed successfully" if paid else "timeout"]})
+        elif not decided:
+            for pdf in pdfs:
+                creates = pdf.loc[pdf["event_type"] == "create", "ts_s"]
+                if len(creates):
+                    first = int(creates.min())
+                    created = first if created is None else min(created, first)
+                pays.extend(int(x) for x in pdf.loc[pdf["event_type"] == "pay", "ts_s"])
+            pays = sorted({p for p in pays if created is None or p < created + within_s})
+            if created is None and not pays:
+                return
+        state.update((created, pays, decided))
+        until = pays[-1] if created is None else created + within_s + (remember_s if decided else 0)
+        state.setTimeoutTimestamp(max(until * 1000, now_ms + 1))
 
     return fn
 
 
 def order_timeouts_stream(orders: DataFrame, delay: str = "1 hour", within_s: int = 900) -> DataFrame:
-    """Streaming order timeouts keyed by order id (applyInPandasWithState)."""
+    """Streaming order timeouts keyed by order id (applyInPandasWithState).
+
+    Equals the batch verdicts for rows at most ``delay`` behind the newest
+    event; Spark leaves out later rows and counts them in its progress report.
+    """
     from tidemark.operators.udfs import apply_keyed_state
-    o = orders.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay)
+    o = orders.where(F.col("ts_s").isNotNull()).withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay)
     return apply_keyed_state(o.select("order_id", "event_type", "ts_s", "ts"), "order_id",
                              order_timeout_state(within_s), ORDER_RESULT_SCHEMA, ORDER_STATE_SCHEMA)
 
 
-PAIR_STATE_SCHEMA = "ts_s long, event_type string"
+PAIR_STATE_SCHEMA = "last_s long, last_type string, held_s array<long>, held_types array<string>"
 PAIR_RESULT_SCHEMA = "user_id long, first_s long, last_s long"
 
 
 def login_fail_pair_state(within_s: int = 2):
-    """Per-user state function: the user's latest event, kept only while it can pair.
+    """Per-user state function: pair failures in time order, however they arrive.
 
-    Each micro-batch's events of the user are put in (time, type, address)
-    order after the remembered event; two adjacent failures less than
-    ``within_s`` apart give a warning. The latest event is remembered with an
-    event-time timer at ``ts + within_s``: once the watermark passes it, no
-    later event can pair with it, so the state is dropped.
+    Events are held until the watermark passes them, when none before them can
+    be accepted any more, and are then compared with the user's previous event.
+    That event is kept only while another can still pair with it.
     """
     import pandas as pd
 
     def fn(key, pdfs, state):
         (user_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(
-            ["ts_s", "event_type", "ip"], na_position="first", kind="mergesort")
-        prev_ts, prev_kind = (state.get[0], state.get[1]) if state.exists else (None, None)
+        last_s, last_type, held_s, held_types = state.get if state.exists else (None, None, [], [])
+        events = list(zip(held_s, held_types))
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                events.extend(zip(pdf["ts_s"].tolist(), pdf["event_type"].tolist()))
+        events.sort(key=lambda e: (e[0], e[1] or ""))
+        now_ms = state.getCurrentWatermarkMs()
+        ready = sum(ts * 1000 <= now_ms for ts, _ in events)
         out = []
-        for ts, kind in zip(pdf["ts_s"].tolist(), pdf["event_type"].tolist()):
-            if prev_kind == "fail" and kind == "fail" and ts - prev_ts < within_s:
-                out.append((user_id, prev_ts, ts))
-            prev_ts, prev_kind = ts, kind
-        state.update((prev_ts, prev_kind))
-        state.setTimeoutTimestamp(max((prev_ts + within_s) * 1000, state.getCurrentWatermarkMs() + 1))
+        for ts, kind in events[:ready]:
+            if last_type == "fail" and kind == "fail" and ts - last_s < within_s:
+                out.append((user_id, last_s, ts))
+            last_s, last_type = ts, kind
+        held = events[ready:]
+        if held or (last_s is not None and (last_s + within_s) * 1000 > now_ms):
+            state.update((last_s, last_type, [ts for ts, _ in held], [kind for _, kind in held]))
+            until = held[0][0] if held else last_s + within_s
+            state.setTimeoutTimestamp(max(until * 1000, now_ms + 1))
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out, columns=["user_id", "first_s", "last_s"])
 
     return fn
 
 
-def login_fail_pairs_stream(logins: DataFrame, delay: str = "2 seconds", within_s: int = 2,
+def login_fail_pairs_stream(logins: DataFrame, delay: str = "1 minute", within_s: int = 2,
                             warning: str = "login fails in 2 seconds for 2 times!") -> DataFrame:
     """Streaming failed-login pairs keyed by user (applyInPandasWithState).
 
-    Equals the batch pairs when events arrive in time order across
-    micro-batches; a row later than ``delay`` behind the newest event may
-    find its user's state already dropped.
+    Equals the batch pairs for rows at most ``delay`` behind the newest event;
+    Spark leaves out later rows and counts them in its progress report. A pair
+    is reported once the newest event is ``delay`` past it.
     """
     from tidemark.operators.udfs import apply_keyed_state
-    x = (logins.where(F.col("user_id").isNotNull())
+    x = (logins.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull())
          .withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", delay))
     pairs = apply_keyed_state(x.select("user_id", "ip", "event_type", "ts_s", "ts"), "user_id",
                               login_fail_pair_state(within_s), PAIR_RESULT_SCHEMA, PAIR_STATE_SCHEMA)
@@ -178,62 +185,102 @@ CAP_KEY = ["user_id", "province", "day"]
 CAP_ROUTES = ("passed", "warnings", "dropped")
 
 
-def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int, days: list) -> DataFrame | None:
-    """Clicks per key counted by earlier batches, for the given days only."""
+def _written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table that earlier batches wrote to a folder; None where there is none yet."""
     from pyspark.errors import AnalysisException
     try:
-        deltas = spark.read.parquet(counts_dir)
+        return spark.read.parquet(folder)
     except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written so far
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    return (deltas.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+
+
+def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int, days: list) -> DataFrame | None:
+    """Clicks per key counted by earlier batches, for the given days only."""
+    deltas = _written(spark, counts_dir)
+    if deltas is None:
+        return None
+    return (deltas.where((F.col("batch_id") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
             .groupBy(*CAP_KEY).agg(F.sum("n").alias("_prior")))
 
 
-def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
-                  max_files: int | None = None, glob: str | None = None, limit: int = 100,
-                  split_seconds: int = 60) -> None:
-    """Cap the arrived clicks: ``passed/``, ``warnings/`` and ``dropped/`` per micro-batch.
-
-    Numbering stays on the JVM: each micro-batch's clicks get their position
-    per (user, province, day) from the skew-safe scan, plus the clicks that
-    earlier batches counted for the key, read from a keyed count table
-    (``_counts/batch_id=N/day=D``, one row per key and batch, pruned to the
-    batch's days). Earlier batches are those with a smaller id, so a batch
-    replayed after a failure is numbered and written the same way again.
-    Equals the batch cap when clicks arrive in time order.
-    """
+def _judge_batch(spark: SparkSession, clicks: DataFrame, out_dir: str, batch_id: int, limit: int,
+                 split_seconds: int) -> None:
+    """Number clicks after those that earlier batches counted, and write them by outcome."""
     from tidemark.operators.ads import judge_clicks
     from tidemark.operators.sequences import position_in_group
     counts_dir = f"{out_dir}/_counts"
     order = [F.col("ts_s"), F.col("ad_id"), F.asc_nulls_first("city")]
     bucket = F.col("ts_s") - F.pmod("ts_s", F.lit(split_seconds))
+    b = clicks.withColumn("day", F.to_date(F.timestamp_seconds("ts_s"))).persist()
+    try:
+        numbered = position_in_group(b, CAP_KEY, order, bucket)
+        days = [r.day for r in b.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+        prior = _counts_before(spark, counts_dir, batch_id, days)
+        if prior is not None:
+            prior = prior.select(F.struct(*CAP_KEY).alias("_k"), "_prior")  # as a struct, nulls match too
+            numbered = (numbered.withColumn("_k", F.struct(*CAP_KEY)).join(prior, "_k", "left")
+                        .withColumn("seq", (F.col("seq") + F.coalesce("_prior", F.lit(0))).cast("int"))
+                        .drop("_k", "_prior"))
+        judged = judge_clicks(numbered, limit).persist()
+        try:
+            for route, outcome in zip(CAP_ROUTES, ("pass", "warn", "drop")):
+                (judged.where(F.col("outcome") == outcome)
+                 .write.mode("overwrite").parquet(f"{out_dir}/{route}/batch_id={batch_id}"))
+        finally:
+            judged.unpersist()
+        (b.groupBy(*CAP_KEY).agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{counts_dir}/batch_id={batch_id}"))
+    finally:
+        b.unpersist()
+
+
+def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                  max_files: int | None = None, glob: str | None = None, limit: int = 100,
+                  split_seconds: int = 60, delay_seconds: int = 60) -> None:
+    """Cap the arrived clicks: ``passed/``, ``warnings/``, ``dropped/`` and ``late/`` per micro-batch.
+
+    Clicks are judged in time order, whatever order they arrive in: a batch
+    holds back (``_held/``) those less than ``delay_seconds`` older than the
+    newest click, and the next batch takes them up. A click that arrives after
+    its time was judged goes to ``late/`` and isn't counted. The others are
+    numbered per (user, province, day) on the JVM, after the clicks that
+    earlier batches counted (``_counts/``, pruned to the batch's days).
+
+    At the end of a run the held clicks are judged as if nothing followed, under
+    the number of the next batch, which judges them again and replaces that
+    result. A batch replayed after a failure likewise writes the same again.
+    """
+    def older(newest: int | None, unknown: bool):
+        """Whether a click is past the delay; ``unknown`` where there is no time to compare."""
+        if newest is None:
+            return F.lit(unknown)
+        return F.coalesce(F.col("ts_s") < newest - delay_seconds, F.lit(unknown))
+
+    def newest_of(clicks: DataFrame) -> int | None:
+        return clicks.agg(F.max("ts_s")).first()[0]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("day", F.to_date(F.timestamp_seconds("ts_s"))).persist()
+        held = _written(spark, f"{out_dir}/_held/batch_id={batch_id - 1}")
+        late = older(None if held is None else newest_of(held), False)
+        batch.where(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
+        clicks = batch.where(~late)
+        clicks = (clicks if held is None else clicks.unionByName(held)).persist()
         try:
-            numbered = position_in_group(b, CAP_KEY, order, bucket)
-            days = [r.day for r in b.select("day").distinct().collect()]
-            prior = _counts_before(spark, counts_dir, batch_id, days)
-            if prior is not None:
-                numbered = (numbered.join(prior, CAP_KEY, "left")
-                            .withColumn("seq", (F.col("seq") + F.coalesce("_prior", F.lit(0))).cast("int"))
-                            .drop("_prior"))
-            judged = judge_clicks(numbered, limit).persist()
-            try:
-                for route, outcome in zip(CAP_ROUTES, ("pass", "warn", "drop")):
-                    (judged.where(F.col("outcome") == outcome)
-                     .write.mode("overwrite").parquet(f"{out_dir}/{route}/batch_id={batch_id}"))
-            finally:
-                judged.unpersist()
-            (b.groupBy(*CAP_KEY).agg(F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").partitionBy("day").parquet(f"{counts_dir}/batch_id={batch_id}"))
+            ready = older(newest_of(clicks), True)
+            clicks.where(~ready).write.mode("overwrite").parquet(f"{out_dir}/_held/batch_id={batch_id}")
+            _judge_batch(spark, clicks.where(ready), out_dir, batch_id, limit, split_seconds)
         finally:
-            b.unpersist()
+            clicks.unpersist()
 
     run_available(table_stream(spark, source_dir, "ad_clicks", max_files, glob), checkpoint,
                   foreach_batch=per_batch)
+    held = _written(spark, f"{out_dir}/_held")
+    last = None if held is None else held.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _judge_batch(spark, held.where(F.col("batch_id") == last).drop("batch_id"), out_dir, last + 1, limit,
+                     split_seconds)
 
 
 def click_cap_result(spark: SparkSession, out_dir: str, routes=CAP_ROUTES) -> DataFrame:
