@@ -63,20 +63,20 @@ def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, rounds: int = RO
             break
         pair = body[:-1] << 32 | body[1:]
         pair[last[:-1]] = -1
-        found, where, count = np.unique(pair, return_inverse=True, return_counts=True)
+        found, count = np.unique(pair, return_counts=True)
         count[found < 0] = 0
         keep = np.flatnonzero(count >= least)
         keep = keep[np.argsort(-count[keep], kind="stable")][:most]
         if not len(keep):
             break
-        symbol = np.full(len(found), -1, np.int64)
-        symbol[keep] = terminals + len(rules) + np.arange(len(keep))
-        new = symbol[where]
-        hit = np.flatnonzero(new >= 0)
+        rank = np.argsort(keep)  # of the pairs in ascending order, the place among the new symbols
+        frequent = found[keep[rank]]
+        at = np.searchsorted(frequent, pair).clip(max=len(frequent) - 1)
+        hit = np.flatnonzero(frequent[at] == pair)
         first = np.append(True, np.diff(hit) > 1)  # of a run of overlapping pairs, every other one is taken
         begin = np.maximum.accumulate(np.where(first, hit, 0))
         hit = hit[(hit - begin) % 2 == 0]
-        body[hit] = new[hit]
+        body[hit] = terminals + len(rules) + rank[at[hit]]
         last[hit] = last[hit + 1]
         stay = np.ones(len(body), bool)
         stay[hit + 1] = False
