@@ -37,3 +37,11 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert P.compare_with_edits(docs.limit(0)).collect() == []
     one = P.compare_with_edits(docs.limit(1)).collect()
     assert len(one) == 1
+
+
+def test_every_term_of_the_band_is_in_a_lexicon(spark):
+    terms = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(terms)] * 2 + ["everywhere"] * 2 + ["once"] + [""] * 95
+    words = P.lexicon(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(words) == len(terms) + 1
+    assert {w.subset for w in words} == set(range(P.SUBSETS))

@@ -2,8 +2,8 @@
 
 Very common terms say little about a document and very rare ones are often
 typing errors, so only terms within a band of document frequency count. The
-band's terms are dealt at random into ``SUBSETS`` lexicons, half of them large,
-for short texts, and half small, for long ones; a document's fingerprint has one hash for each, of the set of its terms there, and one of
+band's terms are all dealt at random into ``SUBSETS`` lexicons, 24 of them large,
+for short texts, and the others small, for long ones; a document's fingerprint has one hash for each, of the set of its terms there, and one of
 all its terms. A set's hash is the XOR of its terms' hashes, which, like a hash
 of the sorted terms, depends on nothing but the set. Small changes to a text
 leave most hashes as they are.
@@ -23,7 +23,7 @@ from tidemark.llm.common import read_table
 from tidemark.llm.near_copies import stored
 
 RARE, COMMON = 0.002, 0.05
-SUBSETS = 48
+SUBSETS = 88
 NO_ID = -(1 << 63)
 _BREAKS = r"[\s\p{Punct}]+"
 
@@ -37,20 +37,26 @@ def lexicon(texts: DataFrame, rare: float = RARE, common: float = COMMON) -> Dat
     """(term, subset) of the terms that stand in a share of ``rare`` to ``common`` of all texts, and in two at least."""
     n = texts.count()
     counts = texts.select(_terms("text").alias("word")).where("word != ''").groupBy(F.xxhash64("word").alias("term")).count()
-    slot = F.pmod(F.xxhash64("term"), F.lit(1024))  # 24 lexicons of 32 slots, 24 of 4, and slots that none takes
-    subset = F.when(slot < 768, F.floor(slot / 32)).when(slot < 864, 24 + F.floor((slot - 768) / 4))
+    slot = F.pmod(F.xxhash64("term"), F.lit(1024))  # 24 lexicons of 32 slots and 64 of 4
+    subset = F.when(slot < 768, F.floor(slot / 32)).otherwise(24 + F.floor((slot - 768) / 4))
     return (counts.where((F.col("count") >= max(2, rare * n)) & (F.col("count") <= common * n))
-            .select("term", subset.cast("int").alias("subset")).where("subset is not null"))
+            .select("term", subset.cast("int").alias("subset")))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], words: DataFrame) -> DataFrame:
     """``keys`` and ``hashes``: one number per subset (null without a term there), then one of all terms."""
     terms = texts.select(*keys, _terms("text").alias("word")).select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
     known = terms.join(F.broadcast(words), "term", "left")
-    short = F.shiftright("term", 32).cast("int")
-    parts = [F.bit_xor(F.when(F.col("subset") == k, short)).alias(f"h{k}") for k in range(SUBSETS)]
-    hashed = known.groupBy(*keys).agg(*parts, F.bit_xor(short).alias("all"))
-    return hashed.select(*keys, F.array(*(f"h{k}" for k in range(SUBSETS)), "all").alias("hashes"))
+    half = SUBSETS // 2  # each sum holds the hashes of two subsets, k in its lower bits and half + k in its upper ones
+    known = known.select(*keys, "term", F.pmod("subset", F.lit(half)).alias("at"), (F.col("subset") >= half).alias("upper"))
+    known = known.withColumn("part", F.when(F.col("upper"), F.col("term").bitwiseAND(F.lit(-1 << 32))).otherwise(F.shiftrightunsigned("term", 32)))
+    bit = F.expr("shiftleft(1L, at)")
+    parts = [F.bit_xor(F.when(F.col("at") == k, F.col("part"))).alias(f"h{k}") for k in range(half)]
+    hashed = known.groupBy(*keys).agg(*parts, F.bit_or(F.when(~F.col("upper"), bit)).alias("lower_used"), F.bit_or(F.when(F.col("upper"), bit)).alias("upper_used"),
+                                      F.bit_xor(F.shiftright("term", 32).cast("int")).alias("all"))
+    lower = [F.when(F.col("lower_used").bitwiseAND(F.lit(1 << k)) != 0, F.shiftright(F.shiftleft(f"h{k}", 32), 32).cast("int")) for k in range(half)]
+    upper = [F.when(F.col("upper_used").bitwiseAND(F.lit(1 << k)) != 0, F.shiftright(f"h{k}", 32).cast("int")) for k in range(half)]
+    return hashed.select(*keys, F.array(*lower, *upper, "all").alias("hashes"))
 
 
 def likeness(a: str, b: str) -> Column:
