@@ -32,15 +32,26 @@ def test_passages_are_found_in_any_order(spark):
     docs = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
     tests = spark.createDataFrame(items, "item_id long, text string")
     rows = contamination.contaminated(docs, tests).collect()
-    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (2, 1)]
-    assert {r.doc_id: (r.tiles, r.coverage) for r in rows} == {1: (1, 1.0), 2: (3, 1.0)}
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (2, 1), (7, 10)]
+    assert {r.doc_id: (r.tiles, r.coverage) for r in rows} == {1: (1, 1.0), 2: (3, 1.0), 7: (1, 1.0)}
     assert next((r.first_word, r.last_word) for r in rows if r.doc_id == 1) == (300, 329)
     clean = contamination.without_contaminated(docs, tests)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
     assert contamination.contaminated(docs, tests.limit(0)).collect() == []
     assert contamination.contaminated(docs.limit(0), tests).collect() == []
 
 
+def test_short_and_unspaced_passages_are_found():
+    passages = ["Blue whale", "今天天气很好，我们去公园散步。", "東京", "วันนี้อากาศดีมาก", "blue, WHALE", "?!"]
+    block = contamination.block_of([(k, t.encode()) for k, t in enumerate(passages)])
+    find = lambda text: sorted(contamination.find(block, block.slots(), text.encode(), 0.6))
+    assert find("A blue whale. Blue whale!") == [(0, 1.0, 1, 1, 2), (4, 1.0, 1, 1, 2)]
+    assert find("他说今天天气很好我们去公园散步吧") == [(1, 1.0, 1, 2, 14)]
+    assert find("昨日は東京にいた") == [(2, 1.0, 1, 3, 4)]
+    assert [r[:2] for r in find("เขาบอกว่าวันนี้อากาศดีมากเลย")] == [(3, 1.0)]
+    assert find("whale blue, 京東 and 今天天气不好") == []
+
+
 def test_blocks_of_passages_give_the_same_result(spark):
     rng = random.Random(2)
     tests = spark.createDataFrame([(k, prose(rng, 12)) for k in range(20)], "item_id long, text string")

@@ -5,7 +5,11 @@ Seeds that continue each other form a match. The longest match is marked
 first; of the others, only what lies outside the marked words of both texts
 counts, as long as it is five words or more. The share of the passage's words
 that end up marked decides, so a passage cut into pieces and put together in
-another order is found as well.
+another order is found as well. A passage of fewer than five words is found
+where all of it stands in a row.
+
+Scripts that put no spaces between words are read by the character, or by the
+consonant with its vowels and marks.
 
 The test set is scanned in blocks of bounded size, each against all
 documents. Documents are never shuffled.
@@ -14,6 +18,7 @@ documents. Documents are never shuffled.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,17 +34,27 @@ LEAST_COVERAGE = 0.6
 BLOCK_BYTES = 32_000_000
 _SLOTS = 1 << 22
 
+#: Punctuation of East Asian texts, or (group 1) a unit of a script without spaces: Chinese and Japanese; Thai and Lao; Burmese and Khmer.
+_UNSPACED = re.compile(
+    "[\u3000-\u3003\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]|("
+    "[\u3005-\u3007\u3021-\u30fa\u30fc-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]|"
+    "[\u0e40-\u0e44\u0ec0-\u0ec4]?[\u0e01-\u0e2e\u0e81-\u0eae][\u0e30-\u0e3a\u0e45\u0e47-\u0e4e\u0eb0-\u0ebc\u0ec8-\u0ece]*|"
+    "[\u1000-\u102a\u1780-\u17b3][\u102b-\u103e\u17b4-\u17d3]*)")
+_FIRST_BYTES = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])  # of the characters above in UTF-8
+
 
 @dataclass
 class PassageBlock:
     """``seeds``: sorted seed hashes; ``item``, ``at``: the passage and the position of each;
-    ``ids``, ``sizes``: id and word count of each passage."""
+    ``ids``, ``sizes``: id and word count of each passage; ``short``: for each word count below a
+    seed's, the passages by the hash of all their words."""
 
     seeds: np.ndarray
     item: np.ndarray
     at: np.ndarray
     ids: list[int | None]
     sizes: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
     def slots(self) -> np.ndarray:
         """Which remainders of seed hashes occur, to rule out most of a document at once."""
@@ -48,15 +63,26 @@ class PassageBlock:
         return found
 
 
+def units(text: bytes) -> list[bytes]:
+    """Words as of ``plain_words``, and the units of scripts without spaces."""
+    if not text.isascii() and len(text.translate(None, _FIRST_BYTES)) < len(text):
+        text = _UNSPACED.sub(r" \1 ", text.decode(errors="surrogateescape")).encode(errors="surrogateescape")
+    return plain_words(text)
+
+
 def block_of(items: list[tuple[int | None, bytes]]) -> PassageBlock:
-    """Index passages by their seeds; those shorter than a seed have none and are never found."""
-    texts = [hash_words(plain_words(t)) for _, t in items]
+    """Index passages by their seeds, and those shorter than a seed by all their words."""
+    texts = [hash_words(units(t)) for _, t in items]
+    short: dict[int, dict[int, list[int]]] = {}
+    for k, t in enumerate(texts):
+        if 0 < len(t) < SEED_WORDS:
+            short.setdefault(len(t), {}).setdefault(int(gram_hashes(t, len(t))[0]), []).append(k)
     grams = [gram_hashes(t, SEED_WORDS) for t in texts]
     seeds = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(seeds, kind="stable")
     item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
     at = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)
-    return PassageBlock(seeds[order], item[order], at[order], [i for i, _ in items], np.array([len(t) for t in texts], np.int64))
+    return PassageBlock(seeds[order], item[order], at[order], [i for i, _ in items], np.array([len(t) for t in texts], np.int64), short)
 
 
 def tile(matches: list[tuple[int, int, int]], size: int, least: int = SEED_WORDS) -> tuple[int, list[tuple[int, int]]]:
@@ -84,16 +110,29 @@ def tile(matches: list[tuple[int, int, int]], size: int, least: int = SEED_WORDS
     return int(marked.sum()), tiles
 
 
+def find_short(block: PassageBlock, words: np.ndarray) -> list[tuple[int, float, int, int, int]]:
+    """As ``find``, for passages shorter than a seed: the first place where all of one stands."""
+    found = []
+    for size, known in block.short.items():
+        grams = gram_hashes(words, size)
+        first: dict[int, int] = {}
+        for d in np.flatnonzero(np.isin(grams, np.fromiter(known, np.uint64, len(known)))).tolist():
+            first.setdefault(int(grams[d]), d)
+        found += [(k, 1.0, 1, d, d + size - 1) for g, d in first.items() for k in known[g]]
+    return found
+
+
 def find(block: PassageBlock, slots: np.ndarray, text: bytes, least: float) -> list[tuple[int, float, int, int, int]]:
     """(passage, coverage, tiles, first word, last word) for each passage that a text covers enough of."""
-    grams = gram_hashes(hash_words(plain_words(text)), SEED_WORDS)
+    words = hash_words(units(text))
+    found, grams = find_short(block, words), gram_hashes(words, SEED_WORDS)
     here = np.flatnonzero(slots[grams & np.uint64(_SLOTS - 1)])
     if not len(here):
-        return []
+        return found
     low, high = np.searchsorted(block.seeds, grams[here]), np.searchsorted(block.seeds, grams[here], side="right")
     count = high - low
     if not count.any():
-        return []
+        return found
     where = np.repeat(here, count)
     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     item, at = block.item[entry], block.at[entry]
@@ -101,7 +140,6 @@ def find(block: PassageBlock, slots: np.ndarray, text: bytes, least: float) -> l
     item, at, where = item[order], at[order], where[order]
     new = np.concatenate([[True], (np.diff(item) != 0) | (np.diff(where - at) != 0) | (np.diff(where) != 1), [True]])
     edge = np.flatnonzero(new)
-    found = []
     runs: dict[int, list[tuple[int, int, int]]] = {}
     for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
         runs.setdefault(int(item[a]), []).append((b - a + SEED_WORDS - 1, int(at[a]), int(where[a])))
@@ -134,9 +172,9 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_COVERAG
     """One row per document and test passage that it holds at least ``least`` of.
 
     Returns doc_id, item_id, coverage (0 to 1), tiles, first_word and last_word
-    (positions of letter-and-digit words from 0). Of passages with the same
-    text, the smallest item_id stands for all. Null and empty texts and passages
-    under five words are never reported; repeated documents are, each time.
+    (positions of ``units`` from 0). Of passages with the same text, the smallest
+    item_id stands for all. Texts and passages without words are never reported;
+    repeated documents are, each time.
     """
     session, out = docs.sparkSession, None
     for block in passage_blocks(items):
