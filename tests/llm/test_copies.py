@@ -78,6 +78,13 @@ def test_one_of_each_keeps_columns_and_odd_rows(spark):
     assert N.one_of_each(docs.limit(0)).collect() == []
 
 
+def test_texts_of_one_id_are_judged_each_on_its_own(spark):
+    a, b, c = (" ".join(map(str, range(k, k + 60))) for k in (0, 100, 200))
+    rows = [(1, a), (4, a), (4, b), (4, b), (4, c), (7, c + " x")]
+    kept = N.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (4, b), (4, c)])
+
+
 @pytest.mark.parametrize("block", [4, 1024])
 def test_groups_in_one_bucket_are_joined_where_texts_are_alike(spark, monkeypatch, block):
     monkeypatch.setattr(N, "BLOCK_TEXTS", block)

@@ -249,8 +249,11 @@ def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns included, that no near copy with a smaller id makes superfluous.
 
-    Rows without an id stay; of repeated rows with one id, one stays.
+    Rows without an id stay; of rows equal in id and text, one stays. Different
+    texts of one id are judged each on its own.
     """
-    kept = near_copies(docs).where("component_id = doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_copies(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = named.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    kept = named.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["doc_id", "_row"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
