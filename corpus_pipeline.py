@@ -15,7 +15,6 @@ All but the last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, near_copies, packing, quality, repeats
 from tidemark.llm.common import read_table
@@ -33,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; those with nothing left go."""
-    return repeats.drop_repeats(docs).where(F.trim("text") != "")
+    """Documents without the passages that an earlier one has; those that lose their last words go."""
+    return repeats.drop_repeats(docs, drop_emptied=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import repeats as R
 
 
@@ -68,3 +69,10 @@ def test_texts_are_rewritten_in_place(spark):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(
         [rows[0], (2, "One\ttwo three  four", 19, "y"), (3, "", 0, "z"), rows[3], rows[4]], key=str)
     assert R.drop_repeats(docs.limit(0)).collect() == []
+
+
+def test_only_texts_that_lose_their_last_words_go(spark):
+    body = " ".join(map(str, range(60)))
+    rows = [(1, body), (2, body), (3, None), (4, ""), (5, " \n"), (6, "x " + body)]
+    out = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, out.collect())) == [rows[0], *rows[2:5], (6, "x")]

@@ -221,11 +221,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return clean.unionByName(compared)
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, its texts without repeated passages and, if present, ``n_chars`` to match."""
+def drop_repeats(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """``docs`` with all its columns, its texts without repeated passages and, if present, ``n_chars`` to match.
+
+    With ``drop_emptied``, rows whose last words are removed go; those that had none before stay.
+    """
     changed = without_repeats(docs).where("n_removed > 0").select(
         F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept_text").cast("string").alias("_text")).distinct()
     joined = docs.join(changed, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text.cast("binary")) == F.col("_tag")), "left")
+    if drop_emptied:
+        joined = joined.where("_text is null or _text != ''")
     text = F.coalesce("_text", docs.text)
     size = F.when(F.col("_text").isNotNull(), F.length("_text")).otherwise(docs.n_chars) if "n_chars" in docs.columns else None
     return joined.select(*(text.alias(c) if c == "text" else size.cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else docs[c]
