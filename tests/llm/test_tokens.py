@@ -71,6 +71,17 @@ def test_grammar_round_trip_and_random_access(seed):
         assert (grammar.decode_document(shard, k) == text).all()
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    rng = np.random.default_rng(5)
+    equal = np.tile(np.append(rng.permutation(999) + 1, 0), 500)
+    body, ends, rules, _ = grammar.compress(equal, np.arange(1000, 500_001, 1000), 1000)
+    assert len(body) == len(ends) == 500 and (grammar.expand(body, rules, 1000) == equal).all()
+    mixed = rng.integers(0, 30, 20_000)
+    body, _, rules, _ = grammar.compress(mixed, np.array([20_000]), 30)
+    assert np.unique(body[:-1] << 32 | body[1:], return_counts=True)[1].max() < 16
+    assert (grammar.expand(body, rules, 30) == mixed).all()
+
+
 def test_shards_hold_documents_in_id_order(spark, tmp_path):
     docs = rows(spark, TEXTS).unionByName(rows(spark, [None], -7))
     grammar.write_token_shards(docs, str(tmp_path / "t"), BYTE, shard_tokens=1000)

@@ -38,8 +38,7 @@ from tidemark.session import scratch_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_TOKENS = 500_000
-ROUNDS = 4
-LEAST_COUNT = 32
+LEAST_COUNT = 16
 NEW_SYMBOLS = 4096
 NO_ID = -(1 << 63)
 
@@ -47,20 +46,19 @@ SHARD_SCHEMA = ("part long, shard long, tokens long, doc_ids binary, doc_tokens
                 "terminals long, rules binary, lengths binary, width int, body binary")
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, rounds: int = ROUNDS,
-             least: int = LEAST_COUNT, most: int = NEW_SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, least: int = LEAST_COUNT,
+             most: int = NEW_SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns (symbols, ends in symbols, rules, rule lengths).
 
     ``ends`` are the positions after each document. Each round makes a symbol of
     the ``most`` most frequent pairs that occur ``least`` times or more, and
-    replaces them from left to right where they don't overlap.
+    replaces them from left to right where they don't overlap. The last round
+    leaves no pair that occurs so often.
     """
     body, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[ends - 1] = True
     rules = np.zeros((0, 2), np.int64)
-    for _ in range(rounds):
-        if len(body) < 2:
-            break
+    while len(body) > 1:
         pair = body[:-1] << 32 | body[1:]
         pair[last[:-1]] = -1
         found, count = np.unique(pair, return_counts=True)
