@@ -11,7 +11,9 @@ extended to their full length and compared.
 Both comparisons work alike. Each task sorts out what its own documents tell
 about each other and sends one entry per hash and task on, packed by bucket,
 so a passage in a third of all documents is no hot spot. The receiving task
-finds the owner of each hash, the smallest id, and answers with word positions.
+finds the owner of each hash, the smallest id, and answers with word positions,
+again packed, by a second bucket that depends on the document. There, all
+answers about a document become one row.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import gram_hashes, hash_words, id_and_text, read_table
+from tidemark.llm.common import gram_hashes, hash_words, id_and_text, mix, read_table
 from tidemark.llm.near_copies import stored
 
 WINDOW = 50
@@ -33,27 +36,28 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
 ENTRIES_PER_TASK = 1_000_000
+TEXTS_PER_BATCH = 10_000
 
 _AT_COVER = np.isin(np.arange(PERIOD), COVER)
 _PACKED = "bucket long, docs binary, tags binary, counts binary, places binary, hashes binary"
 _ANSWER = "doc_id long, tag long, places binary"
 
-Marks = Callable[[np.ndarray, list[bytes] | None], tuple[np.ndarray, np.ndarray]]  # word hashes, answers -> positions, hashes
+Marks = Callable[[np.ndarray, bytes | None], tuple[np.ndarray, np.ndarray]]  # word hashes, answers -> positions, hashes
 
 
-def anchors(words: np.ndarray, _: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+def anchors(words: np.ndarray, _: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the cover and the hashes of the anchors there; only texts that hold a window have any."""
     grams = gram_hashes(words, ANCHOR) if len(words) >= WINDOW else np.zeros(0, np.uint64)
     at = np.flatnonzero(_AT_COVER[np.arange(len(grams)) % PERIOD])
     return at, grams[at]
 
 
-def places_of(parts: list[bytes] | None) -> np.ndarray:
+def places_of(packed: bytes | None) -> np.ndarray:
     """Word positions from the answers about one document."""
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(p, "<i8") for p in parts or [])]))
+    return np.frombuffer(packed or b"", "<i4").astype(np.int64)
 
 
-def windows(words: np.ndarray, shared: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+def windows(words: np.ndarray, shared: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the windows that hold one of the shared anchors."""
     grams = gram_hashes(words, WINDOW)
     near = places_of(shared)[:, None] - np.arange(PERIOD)
@@ -86,14 +90,30 @@ def owned_elsewhere(hashes: np.ndarray, docs: np.ndarray, earlier: bool) -> tupl
     return found, speaks
 
 
-def _answers(docs: np.ndarray, tags: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if not len(docs):
-        return
-    order = np.lexsort((places, tags, docs))
-    docs, tags, places = docs[order], tags[order], places[order].astype("<i8")
-    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])))
-    parts = [places[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(docs)), strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(tags[new]), pa.array(parts, pa.binary())], ["doc_id", "tag", "places"])
+def _packed(to: np.ndarray, docs: np.ndarray, tags: np.ndarray, places: np.ndarray, hashes: np.ndarray | None) -> list[tuple]:
+    """Entries as one row for each bucket in ``to``; of entries side by side that are of one text, the text is named once."""
+    if not len(to):
+        return []
+    order, rows = np.argsort(to, kind="stable"), []
+    begin, _ = _runs(to[order])
+    for a, b in zip(begin, np.append(begin[1:], len(order)), strict=True):
+        part = order[a:b]
+        text = np.flatnonzero(np.append(True, (docs[part][1:] != docs[part][:-1]) | (tags[part][1:] != tags[part][:-1])))
+        rows.append((int(to[part[0]]), docs[part][text].tobytes(), tags[part][text].tobytes(),
+                     np.diff(np.append(text, len(part))).astype("<i8").tobytes(), places[part].astype("<i4").tobytes(),
+                     None if hashes is None else hashes[part].tobytes()))
+    return rows
+
+
+def _unpacked(docs: bytes, tags: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    times = np.frombuffer(counts, "<i8")
+    return np.repeat(np.frombuffer(docs, np.int64), times), np.repeat(np.frombuffer(tags, np.int64), times), np.frombuffer(places, "<i4")
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), *[pa.binary()] * 5]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                      [f.split()[0] for f in _PACKED.split(", ")])
 
 
 def shared_places(texts: DataFrame, marks: Marks, entries: int, earlier: bool) -> DataFrame:
@@ -103,6 +123,7 @@ def shared_places(texts: DataFrame, marks: Marks, entries: int, earlier: bool) -
     null); ``entries`` is about how many hashes there are in all.
     """
     buckets = max(12, entries // ENTRIES_PER_TASK + 1)
+    home = lambda docs: (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,45 +136,44 @@ def shared_places(texts: DataFrame, marks: Marks, entries: int, earlier: bool) -
             docs, tags = np.repeat(np.array(ids, np.int64), counts), np.repeat(np.array(tags, np.int64), counts)
             found, speaks = owned_elsewhere(hashes, docs, earlier)
             bucket = (hashes >> np.uint64(40)).astype(np.int64) % buckets
-            rows = []
-            for answered, chosen in ((True, found), (False, speaks)):
-                to = docs % buckets if answered else bucket
-                at = np.flatnonzero(chosen)
-                if not len(at):
-                    continue
-                at = at[np.argsort(to[at], kind="stable")]
-                begin, _ = _runs(to[at])
-                for a, b in zip(begin, np.append(begin[1:], len(at)), strict=True):
-                    part = at[a:b]
-                    text = np.flatnonzero(np.append(True, (docs[part][1:] != docs[part][:-1]) | (tags[part][1:] != tags[part][:-1])))
-                    rows.append((int(to[part[0]]), docs[part][text].tobytes(), tags[part][text].tobytes(),
-                                 np.diff(np.append(text, len(part))).astype("<i8").tobytes(), places[part].astype("<i4").tobytes(),
-                                 None if answered else hashes[part].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64(), *[pa.binary()] * 5], strict=True)],
-                                             [f.split()[0] for f in _PACKED.split(", ")])
+            yield _batch(_packed(home(docs[found]), docs[found], tags[found], places[found], None)
+                         + _packed(bucket[speaks], docs[speaks], tags[speaks], places[speaks], hashes[speaks]))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = []
         for batch in batches:
-            for _, docs, tags, counts, places, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = np.frombuffer(counts, "<i8")
-                docs, tags = (np.repeat(np.frombuffer(x, np.int64), counts) for x in (docs, tags))
-                places = np.frombuffer(places, "<i4")
-                if hashes is None:
-                    yield from _answers(docs, tags, places)
-                else:
-                    asked.append((np.frombuffer(hashes, np.uint64), docs, tags, places))
+            yield batch.filter(pc.is_null(batch.column(5)))  # answered by the task that had the text
+            for _, *entries, hashes in zip(*(c.to_pylist() for c in batch.filter(pc.is_valid(batch.column(5))).columns), strict=True):
+                asked.append((*_unpacked(*entries), np.frombuffer(hashes, np.uint64)))
         if asked:
-            hashes, docs, tags, places = (np.concatenate(c) for c in zip(*asked, strict=True))
+            docs, tags, places, hashes = (np.concatenate(c) for c in zip(*asked, strict=True))
             found, _ = owned_elsewhere(hashes, docs, earlier)
-            yield from _answers(docs[found], tags[found], places[found])
+            if found.any():
+                order = np.flatnonzero(found)[np.lexsort((tags[found], docs[found]))]
+                yield _batch(_packed(home(docs[order]), docs[order], tags[order], places[order], None))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text, with all its positions in order."""
+        answers = [_unpacked(*entries) for batch in batches for entries in zip(*(c.to_pylist() for c in batch.columns[1:5]), strict=True)]
+        if answers:
+            docs, tags, places = (np.concatenate(c) for c in zip(*answers, strict=True))
+            order = np.lexsort((places, tags, docs))
+            docs, tags, places = docs[order], tags[order], places[order]
+            new = np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1]))
+            once = new | np.append(True, places[1:] != places[:-1])
+            docs, tags, places, new = docs[once], tags[once], places[once], np.flatnonzero(new[once])
+            for at in range(0, len(new), TEXTS_PER_BATCH):
+                begin, end = new[at:at + TEXTS_PER_BATCH], np.append(new[1:], len(docs))[at:at + TEXTS_PER_BATCH]
+                parts = [places[a:b].tobytes() for a, b in zip(begin, end, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(docs[begin]), pa.array(tags[begin]), pa.array(parts, pa.binary())],
+                                                 ["doc_id", "tag", "places"])
 
     packed = texts.where("doc_id is not null").select("doc_id", "tag", "text", "places").mapInArrow(pack, _PACKED)
-    return (packed.repartition(buckets, "bucket").mapInArrow(answer, _ANSWER)
-            .groupBy("doc_id", "tag").agg(F.collect_list("places").alias("places")))
+    return (packed.repartition(buckets, "bucket").mapInArrow(answer, _PACKED)
+            .repartition(buckets, "bucket").mapInArrow(gather, _ANSWER))
 
 
-def cut(text: bytes, repeated: list[bytes] | None) -> tuple[int, int, str, bytes | None]:
+def cut(text: bytes, repeated: bytes | None) -> tuple[int, int, str, bytes | None]:
     """Word count, removed words, checksum of the kept words joined by spaces, and the new text.
 
     The new text has the stretches of kept words as they stood, joined by
@@ -189,7 +209,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = id_and_text(docs).withColumn("tag", F.xxhash64("text"))
     words = lambda frame: frame.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 6  # about six bytes each
-    shared = shared_places(texts.withColumn("places", F.lit(None).cast("array<binary>")), anchors,
+    shared = shared_places(texts.withColumn("places", F.lit(None).cast("binary")), anchors,
                            words(texts) * len(COVER) // PERIOD, earlier=False)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +220,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rest = [None if p is None else t for t, p in zip(texts_, places, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array([d[k] for d in done], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string()))),
-                 pa.array(rest, pa.binary()), pa.array(columns[3], pa.list_(pa.binary()))],
+                 pa.array(rest, pa.binary()), pa.array(columns[3], pa.binary())],
                 ["doc_id", "tag", "n_words", "n_removed", "kept_sha256", "text", "places"])
 
     judged = stored(texts.join(shared, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", "places")
-                    .mapInArrow(judge, _RESULT + ", text binary, places array<binary>"), "shared-anchors")
+                    .mapInArrow(judge, _RESULT + ", text binary, places binary"), "shared-anchors")
     suspects = judged.where("places is not null").select("doc_id", "tag", "text", "places")
     repeated = shared_places(suspects, windows, words(suspects), earlier=True)
 
