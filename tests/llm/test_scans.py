@@ -88,6 +88,31 @@ def test_statements_may_have_gaps(spark):
     assert {r.doc_id: r.labels for r in rows.collect()} == {1: "mit", 2: ""}
 
 
+def test_repeated_or_shuffled_fragments_are_no_statement(spark):
+    statement = next(s for s in licenses.STATEMENTS if s.startswith("permission"))
+    w = statement.split()
+    cases = {"permission is hereby " * 20: "", "licensed under the " * 8: "", " ".join(w[15:] + w[8:15] + w[:8]): "",
+             "permission is hereby " * 20 + statement: "mit", " ".join(w[:9] + w[12:]): "mit", " ".join(w[:9] + ["x", "y", "z"] + w[9:]): "mit",
+             ("to any person obtaining a " * 400): ""}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [rows[i].labels for i in range(len(cases))] == list(cases.values())
+    assert all(0 <= r.score <= 1 for r in rows.values()) and rows[0].score < 0.2
+
+
+def test_covered_words_against_every_choice_of_runs():
+    rng = random.Random(9)
+    for _ in range(300):
+        starts = sorted(rng.sample(range(6), rng.randrange(1, 4)))
+        places = [sorted(rng.sample(range(8), rng.randrange(1, 4))) for _ in starts]
+        runs = sorted((s + q, q) for s, qs in zip(starts, places) for q in qs)
+        series = [[r for i, r in enumerate(runs) if k >> i & 1] for k in range(1 << len(runs))]
+        series = [x for x in series if all(a[0] < b[0] and a[1] < b[1] for a, b in zip(x, x[1:]))]
+        longest = max(map(len, series))
+        sizes = {len({q + i for _, q in x for i in range(3)}) for x in series if len(x) == longest}
+        assert licenses.covered_words(starts, places, 3) in sizes
+
+
 def plain_verdict(url, rules):
     if url is None or "://" not in url:
         return "", "", None, "allow"

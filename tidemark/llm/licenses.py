@@ -5,14 +5,18 @@ word ``p`` of a text that stands at word ``q`` of a phrase votes for the
 diagonal ``p - q``, the place where the phrase would begin. A diagonal that
 gets all votes of a phrase is an exact place. For longer statements,
 neighbouring diagonals are merged, so that words added or left out don't
-break a match, and a statement counts when enough of it is covered.
+break a match. The merged span is then verified: a statement counts when
+enough of its words stand there once, in their order. A fragment that a text
+repeats covers no more of a statement than the fragment itself.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -43,7 +47,8 @@ STATEMENTS = {
 }
 
 RUN_WORDS = 3
-DRIFT_WORDS = 3
+#: How many words a statement may gain or lose on the way.
+DRIFT_WORDS = 6
 LEAST_COVERAGE = 0.7
 
 
@@ -59,6 +64,28 @@ def _templates() -> list[tuple[int, int, str, str, bool, int, int]]:
     return rows
 
 
+def covered_words(starts: list[int], places: list[list[int]], run: int) -> int:
+    """Words of a statement that a text has in the statement's order.
+
+    ``places`` are the statement's positions at which runs of ``run`` words were
+    found on each of the neighbouring diagonals ``starts``. Of all runs, the
+    longest series counts that goes forward both in the text and in the statement.
+    """
+    found = sorted((s + q, -q) for s, qs in zip(starts, places, strict=True) for q in qs)
+    ends: list[int] = []  # last place of the best series of each length
+    last: list[int] = []  # which run that is
+    before: list[int] = []
+    for i, (_, q) in enumerate(found):
+        k = bisect_left(ends, -q)
+        before.append(last[k - 1] if k else -1)
+        ends[k:k + 1], last[k:k + 1] = [-q], [i]
+    covered, i = set(), last[-1] if last else -1
+    while i >= 0:
+        covered.update(range(-found[i][1], -found[i][1] + run))
+        i = before[i]
+    return len(covered)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: its word count, exact places, labels and a score.
 
@@ -66,7 +93,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     case. ``n_base``, ``first_word`` and ``last_word`` are the number of exact
     places and the smallest and largest word at which one begins (null without
     any); ``base_labels`` and ``labels`` are distinct, sorted and joined by
-    commas; ``score`` is the largest covered share of any phrase. Null and empty
+    commas; ``score`` is the largest share of any phrase that a text has in its order. Null and empty
     texts have no words and score 0. Repeated rows are kept.
     """
     templates = _templates()
@@ -98,13 +125,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     votes = (id_and_text(docs).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
              .select(*row, F.inline_outer("hits")).join(F.broadcast(phrases), ["run", "k"], "left")
              .groupBy(*row, "phrase", "label", "exact", "runs", (F.col("word") - F.col("place")).alias("start"))
-             .agg(F.count("place").alias("votes")))
-    along = W.partitionBy("row", "phrase").orderBy("start")
-    apart = F.coalesce(F.col("exact") | (F.col("start") - F.lag("start").over(along) > DRIFT_WORDS), F.lit(True))
-    places = (votes.withColumn("group", F.sum(apart.cast("long")).over(along))
-              .groupBy(*row, "phrase", "label", "exact", "runs", "group")
-              .agg(F.min("start").alias("start"), F.sum("votes").alias("votes"))
-              .withColumn("covered", F.least(F.col("votes") / F.col("runs"), F.lit(1.0))))
+             .agg(F.count("place").alias("votes"), F.collect_set("place").alias("places")))
+    # A diagonal has at most one run for each of the statement's positions, so what is merged is small.
+    beside = W.partitionBy("row", "phrase").orderBy("start").rangeBetween(0, DRIFT_WORDS)
+    size = F.col("runs") + RUN_WORDS - 1
+    enough = ~F.col("exact") & (F.sum("votes").over(beside) + RUN_WORDS - 1 >= LEAST_COVERAGE * size)
+
+    @F.pandas_udf("long")
+    def verified(starts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([None if a is None else covered_words(a.tolist(), [p.tolist() for p in b], RUN_WORDS)
+                          for a, b in zip(starts, places, strict=True)], dtype="Int64")
+
+    span = lambda column: F.when(enough, F.collect_list(column).over(beside))
+    places = (votes.withColumn("near_starts", span("start")).withColumn("near_places", span("places"))
+              .withColumn("covered", F.when(F.col("exact"), F.col("votes") / F.col("runs"))
+                          .otherwise(F.coalesce(verified("near_starts", "near_places"), F.least("votes", "runs") + RUN_WORDS - 1) / size)))
     base = F.col("exact") & (F.col("votes") == F.col("runs"))
     labelled = base | (~F.col("exact") & (F.col("covered") >= LEAST_COVERAGE))
     joined = lambda rule: F.array_join(F.sort_array(F.collect_set(F.when(rule, F.col("label")))), ",")
