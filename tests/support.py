@@ -14,7 +14,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["user_behavior", "ad_clicks", "login_events", "order_events", "receipts", "access_log",
+TABLES = ["user_behavior", "ad_clicks", "login_events", "order_events", "order_feed", "receipts", "access_log",
           "sensor_readings", "smoke_levels", "audit_messages", "product_docs", "city_population",
           "population_changes", "documents", "customer", "nation", "orders"]
 

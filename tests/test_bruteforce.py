@@ -142,15 +142,15 @@ def test_split_scans_equal_plain_window_functions(spark):
     assert Counter(prev.collect()) == Counter(plain.collect())
 
 
-def test_global_running_max_and_position_equal_single_task_versions(spark):
+def test_whole_table_running_max_and_position_equal_single_task_versions(spark):
     df = read_table(spark, odd_dir(), "sensor_readings").withColumn("arrival", F.monotonically_increasing_id())
     df = df.cache()
-    got = sequences.global_running_max(df, [F.col("arrival")], "ts_ms", "m", exclusive=True)
+    got = sequences.running_max(df, [], ["arrival"], F.floor(F.col("arrival") / 100), F.col("ts_ms"), "m", exclusive=True)
     plain = df.withColumn("m", F.max("ts_ms").over(Window.orderBy("arrival").rowsBetween(
         Window.unboundedPreceding, -1)))
     assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
     order = [F.asc("sensor_id"), F.desc("temperature"), F.asc("ts_ms"), F.asc("arrival")]
-    gp = sequences.global_position(df, order)
+    gp = sequences.position_in_group(df, [], order, F.struct("sensor_id", -F.floor("temperature")), "pos")
     plain = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("long"))
     assert Counter(gp.collect()) == Counter(plain.select(*gp.columns).collect())
 
@@ -214,18 +214,18 @@ def test_range_predicates_cover_each_key_exactly_once(lo, hi, parts):
     assert len(preds) <= max(1, parts)
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_global_running_sum_and_next_equal_single_task_versions(spark, parts):
+@pytest.mark.parametrize("size", [1, 70, 1 << 40])
+def test_whole_table_running_sum_and_carried_value_equal_single_task_versions(spark, size):
     df = read_table(spark, sf_dir("0.01"), "sensor_readings").withColumn(
         "arrival", F.monotonically_increasing_id()).withColumn(
         "t", F.when(F.col("sensor_id") == "sensor_100000", None).otherwise(F.col("ts_ms")))
-    df = df.cache()
-    w = Window.orderBy("arrival")
-    got = sequences.global_running_sum(df, ["arrival"], "ts_ms", "s", partitions=parts)
+    df = df.where("sensor_id < 'sensor_15'").cache()
+    w, bucket = Window.orderBy("arrival"), F.floor(F.col("arrival") / size)
+    got = sequences.running_sum(df, [], ["arrival"], bucket, "ts_ms", "s")
     plain = df.withColumn("s", F.sum("ts_ms").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
-    got = sequences.global_next(df, ["arrival"], "t", "nxt", partitions=parts)
-    plain = df.withColumn("nxt", F.lead("t").over(w))
+    got = sequences.carried_value(df, ["arrival"], bucket, "t", "carried")
+    plain = df.withColumn("carried", F.last("t", ignorenulls=True).over(w))
     assert Counter(got.collect()) == Counter(plain.select(*got.columns).collect())
     df.unpersist()
 

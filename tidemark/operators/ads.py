@@ -31,7 +31,7 @@ def judge_clicks(numbered: DataFrame, limit: int = 100, warning: str = CAP_WARNI
     """Outcome of numbered clicks: the first ``limit`` pass, the next warns, the rest drop."""
     outcome = (F.when(F.col("seq") <= limit, "pass")
                .when(F.col("seq") == limit + 1, "warn").otherwise("drop"))
-    return numbered.select("user_id", "ad_id", "province", "city", "ts_s", "day", "seq",
+    return numbered.select("user_id", "ad_id", "province", "city", "ts_s", "day", F.col("seq").cast("int").alias("seq"),
                            outcome.alias("outcome"),
                            F.when(outcome == "warn", F.lit(warning)).alias("msg"))
 

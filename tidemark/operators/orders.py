@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import global_position
+from tidemark.operators.sequences import position_in_group
 
 # Epoch of the time-ordered ids: 2015-01-01 00:00:00 UTC in milliseconds.
 ID_EPOCH_MS = 1420041600000
@@ -37,6 +37,30 @@ def order_timeouts(orders: DataFrame, within: int = 900) -> DataFrame:
                     .otherwise("timeout").alias("result_msg"))
 
 
+def judge_deliveries(feed: DataFrame, newest: DataFrame, delay_s: int = 2) -> DataFrame:
+    """Add ``too_late``: whether a row is behind the watermark of its delivery.
+
+    ``newest`` has (delivery_no, newest), the largest event time of each
+    delivery. The watermark of a delivery is the largest of those before it,
+    less ``delay_s``; the first delivery has none. Rows of one delivery don't
+    affect each other.
+    """
+    before = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per delivery
+    watermarks = newest.groupBy("delivery_no").agg(F.max("newest").alias("newest")).select(
+        "delivery_no", (F.max("newest").over(before) - delay_s).alias("_watermark"))
+    return (feed.join(watermarks, "delivery_no", "left")
+            .withColumn("too_late", F.coalesce(F.col("ts_s") <= F.col("_watermark"), F.lit(False)))
+            .drop("_watermark"))
+
+
+def newest_per_delivery(feed: DataFrame) -> DataFrame:
+    return feed.groupBy("delivery_no").agg(F.max("ts_s").alias("newest"))
+
+
+def trimmed_events(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("event_type", F.trim("event_type"))
+
+
 def order_deadline_status(orders: DataFrame, within: int = 900) -> DataFrame:
     """Verdict at a deadline ``within`` s after the first create.
 
@@ -96,7 +120,7 @@ ORDER_COLS = ["order_id", "event_type", "tx_id", "ts_s"]
 def sort_orders_newest_first(orders: DataFrame) -> DataFrame:
     order = [F.desc("ts_s"), F.asc_nulls_first("order_id"), F.asc_nulls_first("event_type"),
              F.asc_nulls_first("tx_id")]
-    return global_position(orders, order).select("pos", *ORDER_COLS)
+    return position_in_group(orders, [], order, -F.floor(F.col("ts_s") / 60), "pos").select("pos", *ORDER_COLS)
 
 
 def first_rows(df: DataFrame, order: list, n: int, cols: list) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequences import (global_next, global_running_max, previous_in_group, running_max,
-                                          running_sum)
+from tidemark.operators.sequences import carried_value, previous_in_group, running_max, running_sum
 from tidemark.operators.windows import to_timestamp, tumbling_end
 
 DAY_MS = 86_400_000
@@ -71,37 +70,22 @@ def early_window_counts(readings: DataFrame, size_s: int = 30, every_s: int = 1)
                     to_timestamp(F.col("ws") + F.col("k") * step, "ms").alias("eval_time"), "n"))
 
 
-def level_ranges(smoke: DataFrame) -> DataFrame:
-    """Smoke level validity ranges ``[from_ms, to_ms)``; HIGH wins a tied time.
-
-    Each distinct level time is valid until the next one, found with a
-    range-partitioned look-ahead rather than one global window.
-    """
-    lv = smoke.groupBy("ts_ms").agg(F.max(F.col("level") == "HIGH").alias("high"))
-    return global_next(lv, ["ts_ms"], "ts_ms", "to_ms").select(
-        F.col("ts_ms").alias("from_ms"), "to_ms", "high")
-
-
 def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,
-                bucket_ms: int = 3_600_000, message: str = FIRE_MESSAGE) -> DataFrame:
+                bucket_ms: int = 60_000, message: str = FIRE_MESSAGE) -> DataFrame:
     """Readings strictly above ``above`` while the latest smoke level is HIGH.
 
-    An as-of lookup written as an equi-join: every HIGH range is expanded
-    into the hour buckets it spans (bounded by the time span) and joined to
-    the hot readings on the bucket, then the range bound is checked.
+    Levels and hot readings are merged in time order, and each reading takes the
+    last level before it: one pass over both, split by the minute. A level
+    holds from its own millisecond on; HIGH wins a tied time.
     """
-    hot = readings.where(F.col("temperature") > above).withColumn(
-        "_b", F.col("ts_ms") - F.pmod("ts_ms", F.lit(bucket_ms)))
-    last_ms = hot.agg(F.max("ts_ms").alias("m"))
-    high = level_ranges(smoke).where("high").crossJoin(F.broadcast(last_ms)).select(
-        "from_ms", F.coalesce("to_ms", F.col("m") + 1).alias("to_ms"))
-    high = high.where(F.col("to_ms") > F.col("from_ms")).select(
-        "from_ms", "to_ms",
-        F.explode(F.sequence(F.col("from_ms") - F.pmod("from_ms", F.lit(bucket_ms)),
-                             F.col("to_ms") - 1 - F.pmod(F.col("to_ms") - 1, F.lit(bucket_ms)),
-                             F.lit(bucket_ms))).alias("_b"))
-    j = hot.join(high, "_b").where((F.col("ts_ms") >= F.col("from_ms")) & (F.col("ts_ms") < F.col("to_ms")))
-    return j.select(F.lit(message).alias("message"), "sensor_id", "ts_ms", "temperature")
+    hot = readings.where((F.col("temperature") > above) & F.col("ts_ms").isNotNull()).select(
+        "ts_ms", F.lit(1).alias("_reading"), "sensor_id", "temperature")
+    levels = smoke.where("ts_ms is not null").groupBy("ts_ms").agg(F.max(F.col("level") == "HIGH").alias("_high")).withColumn(
+        "_reading", F.lit(0))
+    merged = hot.unionByName(levels, allowMissingColumns=True)
+    merged = carried_value(merged, ["ts_ms", "_reading"], F.floor(F.col("ts_ms") / bucket_ms), "_high", "_level")
+    return merged.where((F.col("_reading") == 1) & F.col("_level")).select(
+        F.lit(message).alias("message"), "sensor_id", "ts_ms", "temperature")
 
 
 def running_temperature_sum(readings: DataFrame) -> DataFrame:
@@ -196,7 +180,7 @@ def marker_late_flags(readings: DataFrame, arrival: str, marker: str = "sensor_1
     below it.
     """
     m = F.when(F.col("sensor_id") == marker, F.col("ts_ms") - bound_ms)
-    x = global_running_max(readings.withColumn("_m", m), [F.col(arrival)], "_m", "watermark_ms",
-                           exclusive=True)
+    x = running_max(readings.withColumn("_m", m), [], [arrival], F.shiftright(arrival, 16), F.col("_m"), "watermark_ms",
+                    exclusive=True)
     return x.drop("_m").withColumn("is_late", F.coalesce(F.col("ts_ms") <= F.col("watermark_ms"),
                                                          F.lit(False)))

@@ -17,6 +17,10 @@ the event time):
 
 The order columns must extend the bucket: rows of an earlier bucket come
 first in the order.
+
+An empty group stands for the whole table. Its rows are numbered or summed
+range by range in the same way, and only the summary, one row per bucket, is
+scanned in one task.
 """
 
 from __future__ import annotations
@@ -26,8 +30,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
-
 
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -35,7 +37,7 @@ def _cols(cs):
 
 def _keyed(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the group's columns as one struct, which joins to itself also where a column is null."""
-    return df.withColumn("_g", F.struct(*group))
+    return df.withColumn("_g", F.struct(*group) if group else F.lit(0))
 
 
 def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
@@ -43,14 +45,14 @@ def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     """Add the 1-based position of each row within its group."""
     df = _keyed(df, group)
     group = ["_g"]
-    b = df.withColumn("_b", bucket)
+    b = df.withColumn("_b", F.struct(bucket))
     w_in = Window.partitionBy(*group, "_b").orderBy(*_cols(order))
     ranked = b.withColumn("_r", F.row_number().over(w_in))
     counts = b.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w_b = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_b", F.coalesce(F.sum("_c").over(w_b), F.lit(0)).alias("_o"))
     return (ranked.join(offsets, [*group, "_b"])
-            .withColumn(seq_col, (F.col("_o") + F.col("_r")).cast("int"))
+            .withColumn(seq_col, F.col("_o") + F.col("_r"))
             .drop("_g", "_b", "_r", "_o"))
 
 
@@ -109,115 +111,28 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
 
 
 def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-                value: Column, out: str) -> DataFrame:
-    """Add the running maximum of ``value`` (any orderable, e.g. a struct)."""
+                value: Column, out: str, exclusive: bool = False) -> DataFrame:
+    """Add the running maximum of ``value`` (any orderable, e.g. a struct); with ``exclusive``, of earlier rows only."""
     df = _keyed(df, group)
     group, order = ["_g"], list(order)
     b = df.withColumn("_b", bucket).withColumn("_v", value)
     w_in = (Window.partitionBy(*group, "_b").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, 0))
+            .rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0))
     x = b.withColumn("_in", F.max("_v").over(w_in))
     tot = b.groupBy(*group, "_b").agg(F.max("_v").alias("_t"))
     w_b = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = tot.select(*group, "_b", F.max("_t").over(w_b).alias("_o"))
     return (x.join(offsets, [*group, "_b"])
-            .withColumn(out, F.when(F.col("_o").isNull(), F.col("_in"))
-                        .otherwise(F.greatest("_o", "_in")))
+            .withColumn(out, F.greatest("_o", "_in"))
             .drop("_g", "_b", "_v", "_in", "_o"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
-
-    Both the per-partition summary and the rows must see the same physical
-    partitions; planning the range exchange twice could give two different
-    partitionings, so the partitioned rows are written once and reused.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
-                    partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in a total order without a single-task sort.
-
-    Rows are range-partitioned on the order and sorted within partitions;
-    ``monotonically_increasing_id`` then carries (partition, row number)
-    and a broadcast of the per-partition row counts (one row per
-    partition) turns it into a global position.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-         .withColumn("_mid", F.monotonically_increasing_id()))
-    s = _materialized(s.withColumn("_part", F.shiftright("_mid", 33))
-                      .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    counts = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_o"))
-    return (s.join(F.broadcast(offsets), "_part")
-            .withColumn(pos_col, F.col("_o") + F.col("_idx") + 1)
-            .drop("_mid", "_part", "_idx", "_o"))
-
-
-def global_running_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
-                       exclusive: bool = False, partitions: int | None = None) -> DataFrame:
-    """Add the maximum of ``value`` over all rows up to each row in a total order.
-
-    Rows are range-partitioned on the order; each partition computes its own
-    running maximum and a broadcast table of the maxima of all earlier
-    partitions (one row per partition) completes it. With ``exclusive`` the
-    row itself is left out.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    part_max = s.groupBy("_part").agg(F.max(value).alias("_pm"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prior = part_max.select("_part", F.max("_pm").over(w).alias("_prior"))
-    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1 if exclusive else 0)
-    x = s.withColumn("_in", F.max(value).over(frame))
-    return (x.join(F.broadcast(prior), "_part")
-            .withColumn(out, F.greatest("_prior", "_in"))
-            .drop("_part", "_in", "_prior"))
-
-
-def global_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, out: str,
-                       partitions: int | None = None) -> DataFrame:
-    """Add the sum of ``value`` over all rows up to each row in a total order.
-
-    Like :func:`global_running_max`: each range partition sums its own rows
-    in order, and a broadcast of the totals of all earlier partitions (one
-    row per partition) is added. The order should be unique per row.
-    """
-    order = _cols(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    totals = s.groupBy("_part").agg(F.sum(value).alias("_pt"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select("_part", F.coalesce(F.sum("_pt").over(w), F.lit(0)).alias("_prior"))
-    frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    x = s.withColumn("_in", F.sum(value).over(frame))
-    return (x.join(F.broadcast(prior), "_part")
-            .withColumn(out, F.col("_prior") + F.col("_in"))
-            .drop("_part", "_in", "_prior"))
-
-
-def global_next(df: DataFrame, order: Sequence[Column | str], value: str, out: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``value`` of the next row in a total order (null on the last row).
-
-    Each range partition looks one row ahead within itself; its last row
-    takes the first value of the next non-empty partition from a broadcast
-    table with one row per partition.
-    """
-    order = _cols(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    s = _materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
-    firsts = s.groupBy("_part").agg(F.min_by(value, F.struct(*order)).alias("_f"))
-    following = firsts.select("_part", F.lead("_f").over(Window.orderBy("_part")).alias("_nf"))
-    w = Window.partitionBy("_part").orderBy(*order)
-    x = (s.withColumn("_in", F.lead(value).over(w))
-         .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    return (x.join(F.broadcast(following), "_part")
-            .withColumn(out, F.when(F.col("_last"), F.col("_nf")).otherwise(F.col("_in")))
-            .drop("_part", "_in", "_last", "_nf"))
+def carried_value(df: DataFrame, order: Sequence[str], bucket: Column, value: str, out: str) -> DataFrame:
+    """Add the last non-null ``value`` at or before each row of the whole table, in ``order``."""
+    b = df.withColumn("_b", bucket)
+    w_in = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    x = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
+    last = b.groupBy("_b").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_l"))
+    w_b = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select("_b", F.last("_l", ignorenulls=True).over(w_b).alias("_o"))
+    return x.join(carry, "_b").withColumn(out, F.coalesce("_in", "_o")).drop("_b", "_in", "_o")

@@ -259,3 +259,31 @@ TX_EVENT_UNION_SQL = """
 SELECT tx_id, ts_s FROM order_events WHERE event_type = 'pay'
 UNION ALL SELECT tx_id, ts_s FROM receipts
 """
+
+
+def order_timeouts_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Order verdicts from the partner shops' feed, in which rows behind the watermark change nothing."""
+    return ops.order_timeouts(_judged_feed(spark, folder).where(~F.col("too_late")))
+
+
+def _judged_feed(spark: SparkSession, folder: str) -> DataFrame:
+    feed = ops.trimmed_events(read_table(spark, folder, "order_feed"))
+    return ops.judge_deliveries(feed, ops.newest_per_delivery(feed))
+
+
+def order_timeouts_late_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    verdicts = order_timeouts_late(spark, folder)
+    return {"paid": verdicts.where("result_msg <> 'timeout'"), "timed_out": verdicts.where("result_msg = 'timeout'"),
+            "too_late": _judged_feed(spark, folder).where("too_late").drop("too_late")}
+
+
+ORDER_TIMEOUTS_LATE_SQL = """
+WITH d AS (SELECT delivery_no, max(max(ts_s)) OVER (ORDER BY delivery_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - 2 AS w FROM order_feed GROUP BY delivery_no),
+r AS (SELECT order_id, trim(event_type) AS event_type, ts_s FROM order_feed JOIN d USING (delivery_no)
+      WHERE w IS NULL OR ts_s > w),
+c AS (SELECT order_id, min(ts_s) AS c FROM r WHERE event_type = 'create' GROUP BY order_id)
+SELECT order_id, CASE WHEN count(*) FILTER (WHERE event_type = 'pay' AND ts_s - c >= 0 AND ts_s - c < 900) > 0
+                      THEN 'payed successfully' ELSE 'timeout' END AS result_msg
+FROM c JOIN r USING (order_id) GROUP BY order_id
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed
-from tidemark.operators.sequences import global_position
+from tidemark.operators.sequences import position_in_group
 from tidemark.sources.tables import read_table
 
 POP_CRITERIA = [
@@ -40,7 +40,8 @@ def _latest_sql(op: str) -> str:
 def select_population_by_criteria(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cities matching an OR of AND-groups, ordered, with positions."""
     rows = _table(spark, folder).where(keyed.criteria(POP_CRITERIA)).distinct()
-    return global_position(rows, [F.asc("state"), F.asc("city")]).select("pos", "state", "city", "population")
+    initials = F.struct("state", F.substring("city", 1, 2))
+    return position_in_group(rows, [], ["state", "city"], initials, "pos").select("pos", "state", "city", "population")
 
 
 _CRIT = """((state IN ('AV', 'BR') AND population BETWEEN 10000 AND 100000)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sensors as ops
 from tidemark.operators.orders import first_rows
-from tidemark.operators.sequences import global_position
+from tidemark.operators.sequences import position_in_group
 from tidemark.operators.windows import to_timestamp, top_n_per, tumbling_end
 from tidemark.sources.tables import read_table
 
@@ -261,7 +261,8 @@ SELECT sensor_id, n::INTEGER AS n_in_group, ts_ms, temperature FROM r WHERE n <=
 def sensor_secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Readings by sensor ascending then temperature descending, with a global position."""
     order = [F.asc("sensor_id"), F.desc("temperature"), F.asc("ts_ms")]
-    return global_position(_readings(spark, folder), order).select("pos", *READING_COLS)
+    ranges = F.struct("sensor_id", -F.floor(F.col("temperature") / 10))
+    return position_in_group(_readings(spark, folder), [], order, ranges, "pos").select("pos", *READING_COLS)
 
 
 SENSOR_SECONDARY_SORT_SQL = """
@@ -307,9 +308,10 @@ SELECT k::INTEGER AS copy, ts_ms, level FROM smoke_levels, range(0, 4) t(k)
 def zip_smoke_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of two orderings of the smoke levels paired by position."""
     s = read_table(spark, folder, "smoke_levels")
-    left = global_position(s, [F.asc("ts_ms"), F.asc("level")]).select(
+    hour = F.floor(F.col("ts_ms") / 3_600_000)
+    left = position_in_group(s, [], ["ts_ms", "level"], hour, "pos").select(
         "pos", F.col("ts_ms").alias("left_ts_ms"), F.col("level").alias("left_level"))
-    right = global_position(s, [F.asc("level"), F.asc("ts_ms")]).select(
+    right = position_in_group(s, [], ["level", "ts_ms"], F.struct("level", hour), "pos").select(
         "pos", F.col("ts_ms").alias("right_ts_ms"), F.col("level").alias("right_level"))
     unequal = F.raise_error(F.lit("zip of unequal lengths"))
     return left.join(right, "pos", "full").select(

@@ -24,6 +24,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_clicks": _schema(("user_id", L), ("ad_id", L), ("province", S), ("city", S), ("ts_s", L)),
     "login_events": _schema(("user_id", L), ("ip", S), ("event_type", S), ("ts_s", L)),
     "order_events": _schema(("order_id", L), ("event_type", S), ("tx_id", S), ("ts_s", L)),
+    "order_feed": _schema(("arrival_id", L), ("delivery_no", L), ("order_id", L), ("event_type", S),
+                          ("tx_id", S), ("ts_s", L)),
     "receipts": _schema(("tx_id", S), ("pay_channel", S), ("ts_s", L)),
     "access_log": _schema(("line", S)),
     "sensor_readings": _schema(("sensor_id", S), ("ts_ms", L), ("temperature", D)),

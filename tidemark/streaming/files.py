@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,22 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+def written_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table that earlier batches wrote to a folder; None where there is none yet."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The number of the latest batch that wrote to a folder; each must have written a row."""
+    table = written_table(spark, folder)
+    return None if table is None else table.agg(F.max("batch_id")).first()[0]
+
+
 def latest_per_key(batches: DataFrame, key: list[str], batch_col: str = "batch_id") -> DataFrame:
     """The row of the latest batch per key (update-mode outputs)."""
     cols = [c for c in batches.columns if c not in key and c != batch_col]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import shop, text
 from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per, tumbling_end
 from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, routed_batch_sink,
-                                      run_available, table_stream)
+                                      run_available, table_stream, written_table)
 
 
 def word_counts_stream(docs: DataFrame) -> DataFrame:
@@ -185,20 +185,9 @@ CAP_KEY = ["user_id", "province", "day"]
 CAP_ROUTES = ("passed", "warnings", "dropped")
 
 
-def _written(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The table that earlier batches wrote to a folder; None where there is none yet."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def _counts_before(spark: SparkSession, counts_dir: str, batch_id: int, days: list) -> DataFrame | None:
     """Clicks per key counted by earlier batches, for the given days only."""
-    deltas = _written(spark, counts_dir)
+    deltas = written_table(spark, counts_dir)
     if deltas is None:
         return None
     return (deltas.where((F.col("batch_id") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
@@ -262,7 +251,7 @@ def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir
         return clicks.agg(F.max("ts_s")).first()[0]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        held = _written(spark, f"{out_dir}/_held/batch_id={batch_id - 1}")
+        held = written_table(spark, f"{out_dir}/_held/batch_id={batch_id - 1}")
         late = older(None if held is None else newest_of(held), False)
         batch.where(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
         clicks = batch.where(~late)
@@ -276,7 +265,7 @@ def run_click_cap(spark: SparkSession, source_dir: str, checkpoint: str, out_dir
 
     run_available(table_stream(spark, source_dir, "ad_clicks", max_files, glob), checkpoint,
                   foreach_batch=per_batch)
-    held = _written(spark, f"{out_dir}/_held")
+    held = written_table(spark, f"{out_dir}/_held")
     last = None if held is None else held.agg(F.max("batch_id")).first()[0]
     if last is not None:
         _judge_batch(spark, held.where(F.col("batch_id") == last).drop("batch_id"), out_dir, last + 1, limit,
