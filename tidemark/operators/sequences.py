@@ -127,12 +127,33 @@ def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], bucke
             .drop("_g", "_b", "_v", "_in", "_o"))
 
 
-def carried_value(df: DataFrame, order: Sequence[str], bucket: Column, value: str, out: str) -> DataFrame:
-    """Add the last non-null ``value`` at or before each row of the whole table, in ``order``."""
-    b = df.withColumn("_b", bucket)
-    w_in = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def carried_value(df: DataFrame, order: Sequence[str], bucket: Column, value: str, out: str,
+                  group: Sequence[str] = ()) -> DataFrame:
+    """Add the last non-null ``value`` at or before each row of its group, in ``order``."""
+    b = _keyed(df, group).withColumn("_b", bucket)
+    w_in = Window.partitionBy("_g", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     x = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
-    last = b.groupBy("_b").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_l"))
-    w_b = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select("_b", F.last("_l", ignorenulls=True).over(w_b).alias("_o"))
-    return x.join(carry, "_b").withColumn(out, F.coalesce("_in", "_o")).drop("_b", "_in", "_o")
+    last = b.groupBy("_g", "_b").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_l"))
+    w_b = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select("_g", "_b", F.last("_l", ignorenulls=True).over(w_b).alias("_o"))
+    return x.join(carry, ["_g", "_b"]).withColumn(out, F.coalesce("_in", "_o")).drop("_g", "_b", "_in", "_o")
+
+
+def start_of_run(df: DataFrame, group: Sequence[str], time: str, gap: int, bucket: int, out: str) -> DataFrame:
+    """Add the time at which each row's run began: a run ends where the next row is ``gap`` or more later.
+
+    Runs are found per group and bucket of ``bucket`` time units; a bucket's first
+    run continues the last one before it if they are close enough.
+    """
+    b = _keyed(df, group).withColumn("_b", F.floor(F.col(time) / bucket))
+    w_in = Window.partitionBy("_g", "_b").orderBy(time)
+    begins = F.when(F.col(time) - F.lag(time).over(w_in) >= gap, F.col(time))
+    x = b.withColumn("_begin", begins)
+    x = x.withColumn("_in", F.max("_begin").over(w_in))
+    ends = x.groupBy("_g", "_b").agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_begin").alias("_begin"))
+    w_b = Window.partitionBy("_g").orderBy("_b")
+    apart = F.coalesce(F.col("_first") - F.lag("_last").over(w_b) >= gap, F.lit(True))
+    ends = ends.withColumn("_opens", F.when(apart, F.col("_first")))
+    before = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select("_g", "_b", F.coalesce("_opens", F.max(F.coalesce("_begin", "_opens")).over(before)).alias("_o"))
+    return x.join(carry, ["_g", "_b"]).withColumn(out, F.coalesce("_in", "_o")).drop("_g", "_b", "_begin", "_in", "_o")

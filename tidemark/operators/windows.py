@@ -59,9 +59,47 @@ def sliding_counts(df: DataFrame, t: str | Column, keys: Sequence[str], size: in
     ``window_end`` (same integer unit) and ``count_col``. Windows whose
     count is zero are absent.
     """
+    return _expand(_stretches(df, t, list(keys), size, slide, weight), keys, slide, count_col)
+
+
+def sliding_top_n(df: DataFrame, t: str | Column, key: str, size: int, slide: int, n: int,
+                  weight: str | Column | None = None, count_col: str = "n") -> DataFrame:
+    """The ``n`` values of ``key`` with the largest counts in every sliding window, ties by smaller key.
+
+    Windows are looked at in blocks first. In a block, a key's least count over
+    all windows is one that it reaches in each of them, so the ``n``-th largest
+    of these is a count that every window's ``n`` best reach. Stretches below it
+    are dropped before they are expanded into windows; what remains is ranked
+    exactly. Returns ``key``, ``window_end``, ``count_col`` and ``rank``.
+    """
+    per_block = max(1, size // slide // 4)
+    block = per_block * slide
+    aligned = lambda c: c - F.pmod(c, F.lit(block))
+    parts = _stretches(df, t, [key], size, slide, weight).withColumn(
+        "_block", F.explode(F.sequence(aligned(F.col("_p")), aligned(F.col("_next") - slide), F.lit(block))))
+    parts = (parts.withColumn("_p", F.greatest("_p", "_block"))
+             .withColumn("_next", F.least(F.col("_next"), F.col("_block") + block)))
+    reached = (parts.groupBy(key, "_block")
+               .agg(F.min("_n").alias("_least"), F.sum(F.col("_next") - F.col("_p")).alias("_covered"))
+               .where(F.col("_covered") == block))
+    bounds = top_n_per(reached, ["_block"], [F.desc("_least"), F.asc(key)], n).where(F.col("rank") == n).select(
+        "_block", F.col("_least").alias("_bound"))
+    kept = parts.join(bounds, "_block", "left").where(F.col("_bound").isNull() | (F.col("_n") >= F.col("_bound")))
+    return top_n_per(_expand(kept, [key], slide, count_col), ["window_end"], [F.desc(count_col), F.asc(key)], n)
+
+
+def _expand(stretches: DataFrame, keys: Sequence[str], slide: int, count_col: str) -> DataFrame:
+    return stretches.select(
+        *keys,
+        F.explode(F.sequence(F.col("_p"), F.col("_next") - slide, F.lit(slide))).alias("window_end"),
+        F.col("_n").alias(count_col))
+
+
+def _stretches(df: DataFrame, t: str | Column, keys: list[str], size: int, slide: int,
+               weight: str | Column | None) -> DataFrame:
+    """Each key's stretches of window ends ``[_p, _next)`` with the same positive count ``_n``."""
     if size % slide != 0:
         raise ValueError("size must be a multiple of slide")
-    keys = list(keys)
     panes = (df.select(*keys, bucket_start(t, slide).alias("_pane"),
                        *([] if weight is None else [_col(weight).alias("_w")]))
              .groupBy(*keys, "_pane")
@@ -74,14 +112,10 @@ def sliding_counts(df: DataFrame, t: str | Column, keys: Sequence[str], size: in
         steps = steps.repartition(*keys)
     steps = steps.groupBy(*keys, "_p").agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(*keys).orderBy("_p")
-    stretches = (steps
-                 .withColumn("_n", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                 .withColumn("_next", F.lead("_p").over(w))
-                 .where(F.col("_n") > 0))
-    return stretches.select(
-        *keys,
-        F.explode(F.sequence(F.col("_p"), F.col("_next") - slide, F.lit(slide))).alias("window_end"),
-        F.col("_n").alias(count_col))
+    return (steps
+            .withColumn("_n", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_next", F.lead("_p").over(w))
+            .where(F.col("_n") > 0))
 
 
 def top_n_per(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,

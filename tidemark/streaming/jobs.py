@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import shop, text
-from tidemark.operators.windows import sliding_counts, to_timestamp, top_n_per, tumbling_end
+from tidemark.operators.windows import sliding_top_n, to_timestamp, tumbling_end
 from tidemark.streaming.files import (batch_folder_sink, latest_per_key, read_batches, routed_batch_sink,
                                       run_available, table_stream, written_table)
 
@@ -60,8 +60,7 @@ def hot_items_from_panes(spark: SparkSession, out_dir: str, size: int = 3600, sl
                          n: int = 3) -> DataFrame:
     """Rank the current pane counts into the hot items of every window."""
     panes = latest_per_key(read_batches(spark, out_dir), ["item_id", "pane"])
-    counts = sliding_counts(panes, "pane", ["item_id"], size, slide, weight="views", count_col="views")
-    ranked = top_n_per(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+    ranked = sliding_top_n(panes, "pane", "item_id", size, slide, n, weight="views", count_col="views")
     return ranked.select(to_timestamp("window_end", "s").alias("window_end"), "item_id",
                          F.col("views").cast("bigint").alias("views"), F.col("rank").cast("int").alias("rank"))
 
@@ -323,8 +322,7 @@ def hot_urls_from_panes(spark: SparkSession, out_dir: str, size: int = 600, slid
                         n: int = 5) -> DataFrame:
     """Rank the current pane counts into the top URLs of every window."""
     panes = latest_per_key(read_batches(spark, out_dir), ["url", "pane"])
-    counts = sliding_counts(panes, "pane", ["url"], size, slide, weight="hits", count_col="hits")
-    ranked = top_n_per(counts, ["window_end"], [F.desc("hits"), F.asc("url")], n)
+    ranked = sliding_top_n(panes, "pane", "url", size, slide, n, weight="hits", count_col="hits")
     return ranked.select(to_timestamp("window_end", "s").alias("window_end"), "url",
                          F.col("hits").cast("bigint").alias("hits"), F.col("rank").cast("int").alias("rank"))
 
