@@ -2,8 +2,7 @@
 
 A keyed table is a DataFrame plus its key columns. Every change operator
 takes the table and a batch of changes and returns the whole new table;
-writing it to a new location is the caller's choice (see
-:func:`write_version`). Changes are matched on keys trimmed of
+:mod:`tidemark.sources.versions` stores it as a new version. Changes are matched on keys trimmed of
 surrounding spaces; case matters.
 """
 
@@ -170,13 +169,6 @@ def change_counts(before: DataFrame, after: DataFrame, value: str = "population"
                  F.count(F.when(F.col("_in_a").isNull(), 1)).alias("deleted"))
 
 
-def write_version(df: DataFrame, base_path: str, version: int) -> str:
-    """Write a table version to its own folder and return the path."""
-    path = f"{base_path.rstrip('/')}/v{version:06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def put_cells(cells: DataFrame, puts: DataFrame, max_versions: int = 5) -> DataFrame:
     """Add cell versions and keep the newest ``max_versions`` per cell."""
     cell = ["row_key", "family", "qualifier"]

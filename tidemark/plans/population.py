@@ -9,6 +9,10 @@ from tidemark.operators import keyed
 from tidemark.operators.sequences import position_in_group
 from tidemark.sources.tables import read_table
 
+#: Jobs that return the whole changed table. Each can be given the table to change; by default it is ``city_population``.
+CHANGES = ("insert_population_rows", "upsert_population", "update_population_by_keys", "update_population_where",
+           "delete_population_by_keys", "delete_population_where", "apply_population_changes")
+
 POP_CRITERIA = [
     [("state", "in", ("AV", "BR")), ("population", "between", (10000, 100000))],
     [("city", "like", "Ka%"), ("population", "is_not_null")],
@@ -16,8 +20,8 @@ POP_CRITERIA = [
 ]
 
 
-def _table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "city_population")
+def _table(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
+    return read_table(spark, folder, "city_population") if table is None else table
 
 
 def _changes(spark: SparkSession, folder: str, op: str | None = None) -> DataFrame:
@@ -72,10 +76,10 @@ SELECT * FROM city_population p WHERE EXISTS (SELECT 1 FROM ch WHERE ch.state =
 """
 
 
-def insert_population_rows(spark: SparkSession, folder: str) -> DataFrame:
+def insert_population_rows(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """New cities from insert changes; existing keys are kept as they are."""
     ins = keyed.latest_per_key(_changes(spark, folder, "insert"))
-    return keyed.insert_rows(_table(spark, folder), ins)
+    return keyed.insert_rows(_table(spark, folder, table), ins)
 
 
 INSERT_POPULATION_ROWS_SQL = f"""
@@ -87,10 +91,10 @@ WHERE NOT EXISTS (SELECT 1 FROM city_population p WHERE p.state = lt.state AND p
 """
 
 
-def upsert_population(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_population(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Cities inserted or replaced by key from upsert changes."""
     ups = keyed.latest_per_key(_changes(spark, folder, "upsert"))
-    return keyed.upsert_rows(_table(spark, folder), ups)
+    return keyed.upsert_rows(_table(spark, folder, table), ups)
 
 
 UPSERT_POPULATION_SQL = f"""
@@ -101,10 +105,10 @@ UNION ALL SELECT state, city, population FROM lt
 """
 
 
-def update_population_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+def update_population_by_keys(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Existing cities' population set from the latest non-null update change."""
     upd = keyed.latest_per_key(_changes(spark, folder, "update").where(F.col("population").isNotNull()))
-    return keyed.update_by_keys(_table(spark, folder), upd, "population")
+    return keyed.update_by_keys(_table(spark, folder, table), upd, "population")
 
 
 UPDATE_POPULATION_BY_KEYS_SQL = f"""
@@ -116,10 +120,10 @@ FROM city_population p LEFT JOIN lt ON p.state = lt.state AND p.city = lt.city
 """
 
 
-def update_population_where(spark: SparkSession, folder: str) -> DataFrame:
+def update_population_where(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Small cities of state AV raised to a population of 1000."""
     pred = (F.col("state") == "AV") & (F.col("population") < 1000)
-    return keyed.update_where(_table(spark, folder), pred, "population", F.lit(1000).cast("bigint"))
+    return keyed.update_where(_table(spark, folder, table), pred, "population", F.lit(1000).cast("bigint"))
 
 
 UPDATE_POPULATION_WHERE_SQL = """
@@ -128,9 +132,9 @@ FROM city_population
 """
 
 
-def delete_population_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+def delete_population_by_keys(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Cities removed by key as named by delete changes."""
-    return keyed.delete_by_keys(_table(spark, folder), _changes(spark, folder, "delete"))
+    return keyed.delete_by_keys(_table(spark, folder, table), _changes(spark, folder, "delete"))
 
 
 DELETE_POPULATION_BY_KEYS_SQL = f"""
@@ -140,18 +144,18 @@ WHERE NOT EXISTS (SELECT 1 FROM ch WHERE op = 'delete' AND ch.state = p.state AN
 """
 
 
-def delete_population_where(spark: SparkSession, folder: str) -> DataFrame:
+def delete_population_where(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Cities with a population below 500 removed; null populations stay."""
-    return keyed.delete_where(_table(spark, folder), F.col("population") < 500)
+    return keyed.delete_where(_table(spark, folder, table), F.col("population") < 500)
 
 
 DELETE_POPULATION_WHERE_SQL = "SELECT * FROM city_population WHERE NOT coalesce(population < 500, false)"
 
 
-def apply_population_changes(spark: SparkSession, folder: str) -> DataFrame:
+def apply_population_changes(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """The whole change batch merged per key in change order."""
     valid, _ = keyed.split_changes(read_table(spark, folder, "population_changes"))
-    return keyed.apply_changes(_table(spark, folder), valid)
+    return keyed.apply_changes(_table(spark, folder, table), valid)
 
 
 def apply_population_changes_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

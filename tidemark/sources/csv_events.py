@@ -29,15 +29,9 @@ def read_event_csv(spark: SparkSession, path: str, kind: str,
     With ``as_timestamp`` the epoch-seconds field ``ts_s`` becomes a
     TIMESTAMP column ``ts``.
     """
-    lines = spark.read.text(path)
-    return parse_event_csv(lines, EVENT_FIELDS[kind], "value", "ts_s" if as_timestamp else None)
+    return parse_lines(spark.read.text(path), kind, as_timestamp)
 
 
-def read_event_csv_stream(spark: SparkSession, path: str, kind: str,
-                          as_timestamp: bool = True, max_files: int | None = None):
-    """The same parse over text files as they arrive in a folder (a stream)."""
-    reader = spark.readStream.format("text")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.load(path)
+def parse_lines(lines: DataFrame, kind: str, as_timestamp: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The same for lines (column ``value``) from anywhere, for example from a stream."""
     return parse_event_csv(lines, EVENT_FIELDS[kind], "value", "ts_s" if as_timestamp else None)

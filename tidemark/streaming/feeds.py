@@ -13,10 +13,13 @@ is written under the number of the next batch, which replaces it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit, cleaning, orders, sensors
+from tidemark.sources.text import read_line_stream
 from tidemark.streaming.files import last_batch, run_available, table_stream, written_table
 
 
@@ -28,6 +31,23 @@ def _of_batch(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> Da
     return written_table(spark, f"{out_dir}/{name}/batch_id={batch_id}")
 
 
+def run_text_records(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
+                     parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]], max_files: int | None = None) -> None:
+    """Parse text files as they arrive: ``records/`` and ``rejects/`` per micro-batch.
+
+    ``parse`` takes lines (column ``value``) and returns the good rows and the lines set aside.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name, rows in zip(("records", "rejects"), parse(batch), strict=True):
+                _write(rows, out_dir, name, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(read_line_stream(spark, source_dir, max_files), checkpoint, foreach_batch=per_batch)
+
+
 def run_audit_report(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, max_files: int | None = None,
                      glob: str | None = None, size_s: int = 10, delay_s: int = 1, lateness_s: int = 10) -> None:
     """The audit report as messages arrive: ``firings/``, ``too_late/`` and ``rejects/`` per micro-batch.
