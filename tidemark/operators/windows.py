@@ -67,10 +67,11 @@ def sliding_top_n(df: DataFrame, t: str | Column, key: str, size: int, slide: in
     """The ``n`` values of ``key`` with the largest counts in every sliding window, ties by smaller key.
 
     Windows are looked at in blocks first. In a block, a key's least count over
-    all windows is one that it reaches in each of them, so the ``n``-th largest
-    of these is a count that every window's ``n`` best reach. Stretches below it
-    are dropped before they are expanded into windows; what remains is ranked
-    exactly. Returns ``key``, ``window_end``, ``count_col`` and ``rank``.
+    all windows is one that it reaches in each of them. The ``n`` keys with the
+    largest of these are in the way of every stretch with a smaller count, and of
+    one with the same count but a larger key: it is dropped before it is expanded
+    into windows. What remains is ranked exactly. Returns ``key``, ``window_end``,
+    ``count_col`` and ``rank``.
     """
     per_block = max(1, size // slide // 4)
     block = per_block * slide
@@ -82,9 +83,10 @@ def sliding_top_n(df: DataFrame, t: str | Column, key: str, size: int, slide: in
     reached = (parts.groupBy(key, "_block")
                .agg(F.min("_n").alias("_least"), F.sum(F.col("_next") - F.col("_p")).alias("_covered"))
                .where(F.col("_covered") == block))
-    bounds = top_n_per(reached, ["_block"], [F.desc("_least"), F.asc(key)], n).where(F.col("rank") == n).select(
-        "_block", F.col("_least").alias("_bound"))
-    kept = parts.join(bounds, "_block", "left").where(F.col("_bound").isNull() | (F.col("_n") >= F.col("_bound")))
+    bounds = top_n_per(reached, ["_block"], [F.desc("_least"), F.asc(key)], n).groupBy("_block").agg(
+        F.min("_least").alias("_bound"), F.max(key).alias("_last"), F.count(F.lit(1)).alias("_keys")).where(F.col("_keys") == n)
+    kept = parts.join(bounds, "_block", "left").where(
+        F.col("_bound").isNull() | (F.col("_n") > F.col("_bound")) | ((F.col("_n") == F.col("_bound")) & (F.col(key) <= F.col("_last"))))
     return top_n_per(_expand(kept, [key], slide, count_col), ["window_end"], [F.desc(count_col), F.asc(key)], n)
 
 

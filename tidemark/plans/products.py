@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import analyze
 from tidemark.operators import documents, search
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table
 
 
@@ -24,29 +25,49 @@ def import_product_docs_outputs(spark: SparkSession, folder: str) -> dict[str, D
     return {"index": index, "rejects": rejects}
 
 
-def sample_query(index: DataFrame) -> DataFrame:
+FIELDS = ("name", "desc")
+
+
+def write_product_search_index(spark: SparkSession, folder: str, path: str) -> dict[str, int]:
+    """Index the names and descriptions of the imported documents in a new folder; returns the number of entries."""
+    search.write_index(_index(spark, folder), path, FIELDS)
+    return {"entries": search.read_entries(spark, path).count()}
+
+
+def _indexed(spark: SparkSession, folder: str, *fields: str) -> str:
+    path = scratch_dir(spark, "product-index")
+    search.write_index(_index(spark, folder), path, fields)
+    return path
+
+
+def product_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index: which documents hold each word, how often, and what ranking needs."""
+    return search.read_entries(spark, _indexed(spark, folder, *FIELDS))
+
+
+def sample_query(spark: SparkSession, path: str) -> str | None:
     """The query text: the name of the earliest loaded document whose name has a token."""
-    named = index.where(F.size(F.coalesce(analyze("name"), F.array())) > 0)
-    return named.agg(F.min_by("name", "load_id").alias("q")).where(F.col("q").isNotNull())
+    docs = spark.read.parquet(f"{path}/documents")
+    return docs.where(F.size(F.coalesce(analyze("name"), F.array())) > 0).agg(F.min_by("name", "load_id")).first()[0]
 
 
 def match_search_products(spark: SparkSession, folder: str) -> DataFrame:
     """BM25 full-text search of product names, first page of ten hits."""
-    idx = _index(spark, folder)
-    return search.match_search(idx, "name", sample_query(idx))
+    path = _indexed(spark, folder, "name")
+    return search.match_search(spark, path, "name", sample_query(spark, path))
 
 
 def term_search_products(spark: SparkSession, folder: str) -> DataFrame:
     """Exact term search on product names, first page of ten hits."""
-    idx = _index(spark, folder)
-    term = sample_query(idx).select(F.element_at(analyze("q"), 1).alias("term"))
-    return search.term_search(idx, "name", term)
+    path = _indexed(spark, folder, "name")
+    terms = search.text_terms(spark, sample_query(spark, path))
+    return search.term_search(spark, path, "name", terms[0] if terms else None)
 
 
 def bool_search_products(spark: SparkSession, folder: str) -> DataFrame:
     """Text match on descriptions combined with a price range of 50 to 500."""
-    idx = _index(spark, folder)
-    return search.bool_search(idx, "desc", sample_query(idx), "price", 50.0, 500.0)
+    path = _indexed(spark, folder, "desc")
+    return search.bool_search(spark, path, "desc", sample_query(spark, path), "price", 50.0, 500.0)
 
 
 def read_product_json_array(spark: SparkSession, path: str) -> DataFrame:
