@@ -59,6 +59,60 @@ def test_blocks_of_passages_give_the_same_result(spark):
     assert len(blocks) > 2 and sorted(i for b in blocks for i in b.ids) == list(range(20))
 
 
+def plain_tiling(passage, text, least=5):
+    """Greedy string tiling as it is defined: in each round, mark the longest common unmarked stretches."""
+    used_p, used_t = set(), set()
+    while True:
+        best = []
+        for p in range(len(passage)):
+            for t in range(len(text)):
+                n = 0
+                while p + n < len(passage) and t + n < len(text) and passage[p + n] == text[t + n] \
+                        and p + n not in used_p and t + n not in used_t:
+                    n += 1
+                best.append((-n, p, t))
+        n, p, t = min(best, default=(0, 0, 0))
+        if -n < least:
+            return len(used_p)
+        used_p.update(range(p, p - n))
+        used_t.update(range(t, t - n))
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 20])
+def test_tiling_matches_its_definition(monkeypatch, at_once):
+    monkeypatch.setattr(contamination, "PAIRS_AT_ONCE", at_once)
+    rng = random.Random(7)
+    for _ in range(60):
+        passages = [rng.choices("ab", k=rng.randrange(5, 25)) for _ in range(3)]
+        text = rng.choices("abc", k=20) + rng.choice(passages)[:12] + rng.choices("ab", k=15)
+        block = contamination.block_of([(k, " ".join(p).encode()) for k, p in enumerate(passages)])
+        found = contamination.find(block, block.slots(), " ".join(text).encode(), 1e-9)
+        want = {k: plain_tiling(p, text) / len(p) for k, p in enumerate(passages)}
+        assert {k: c for k, c, *_ in found} == {k: c for k, c in want.items() if c}
+
+
+def test_a_million_equal_words_fit_in_bounded_memory():
+    import tracemalloc
+    block = contamination.block_of([(1, b"la " * 200)])
+    text = b"la " * 1_000_000
+    tracemalloc.start()
+    assert contamination.find(block, block.slots(), text, 0.6) == [(0, 1.0, 1, 0, 199)]
+    assert tracemalloc.get_traced_memory()[1] < 800_000_000
+    tracemalloc.stop()
+
+
+def test_several_blocks_find_what_one_does(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [(k, prose(rng, 12)) for k in range(20)]
+    tests = spark.createDataFrame(passages, "item_id long, text string")
+    docs = spark.createDataFrame([(k, prose(rng, 5) + " " + t if k % 2 else prose(rng, 20)) for k, t in passages], "doc_id long, text string")
+    one = contamination.contaminated(docs, tests).collect()
+    blocks = contamination.passage_blocks
+    monkeypatch.setattr(contamination, "passage_blocks", lambda items: blocks(items, 300))
+    assert sorted(contamination.contaminated(docs, tests).collect()) == sorted(one) and len(one) == 10
+    assert sorted(r.doc_id for r in contamination.without_contaminated(docs, tests).collect()) == list(range(0, 20, 2))
+
+
 def test_longest_matches_are_marked_first():
     marked, tiles = contamination.tile([(10, 0, 0), (14, 6, 100), (5, 0, 50)], 20)
     assert (marked, sorted(tiles)) == (20, [(0, 6), (100, 14)])
@@ -136,6 +190,13 @@ def test_urls_are_judged_as_by_every_rule_in_turn(spark):
     assert got == sorted(((i // 2, *plain_verdict(u, urls.RULES)) for i, u in enumerate(urls_)), key=str)
 
 
+def test_long_hosts_have_few_candidates():
+    host = b"a." * 100_000 + b"example.net"
+    assert urls.candidates(host, b"/en/", [1], 11) == [b"example.net\x00/", b"net\x00/"]
+    assert urls.candidates(b"net", b"/", [1], 3) == [b"net\x00/"] and urls.candidates(b"xnet", b"/", [1], 3) == []
+    assert urls.candidates(b"a.net.", b"/", [0], 4) == [b"net.\x00", b"\x00"]
+
+
 @pytest.mark.parametrize("entries", [0, 3000])
 def test_the_filter_passes_every_listed_entry(spark, entries):
     listed = spark.createDataFrame([(f"h{i}.org", "/") for i in range(entries)], "host string, path string")

@@ -97,6 +97,14 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def keep_rows(docs: DataFrame, judge) -> DataFrame:
     """The rows of ``docs``, all columns included, for whose texts ``judge`` says yes.
 

@@ -21,6 +21,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import gram_hashes, hash_words, id_and_text, keep_rows, pairs, plain_words, read_table, utf8
+from tidemark.llm.near_copies import stored
 
 SEED_WORDS = 5
 LEAST_COVERAGE = 0.6
 BLOCK_BYTES = 32_000_000
+PAIRS_AT_ONCE = 1 << 20
 _SLOTS = 1 << 22
 
 #: Punctuation of East Asian texts, or (group 1) a unit of a script without spaces: Chinese and Japanese; Thai and Lao; Burmese and Khmer.
@@ -45,13 +48,18 @@ _FIRST_BYTES = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])  # of the cha
 
 @dataclass
 class PassageBlock:
-    """``seeds``: sorted seed hashes; ``item``, ``at``: the passage and the position of each;
+    """``seeds``: sorted seed hashes; ``item``, ``at``: the passage and the position of each; ``before``,
+    ``after``: the seeds next to it in the passage; ``first``, ``last``: whether it has none there;
     ``ids``, ``sizes``: id and word count of each passage; ``short``: for each word count below a
     seed's, the passages by the hash of all their words."""
 
     seeds: np.ndarray
     item: np.ndarray
     at: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     ids: list[int | None]
     sizes: np.ndarray
     short: dict[int, dict[int, list[int]]]
@@ -82,7 +90,14 @@ def block_of(items: list[tuple[int | None, bytes]]) -> PassageBlock:
     order = np.argsort(seeds, kind="stable")
     item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
     at = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)
-    return PassageBlock(seeds[order], item[order], at[order], [i for i, _ in items], np.array([len(t) for t in texts], np.int64), short)
+    first = at == 0
+    return PassageBlock(seeds[order], item[order], at[order], np.roll(seeds, 1)[order], np.roll(seeds, -1)[order], first[order],
+                        np.roll(first, -1)[order], [i for i, _ in items], np.array([len(t) for t in texts], np.int64), short)
+
+
+def longest_run(free: np.ndarray) -> int:
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], free.astype(np.int8), [0]])))
+    return int((edge[1::2] - edge[::2]).max(initial=0))
 
 
 def tile(matches: list[tuple[int, int, int]], size: int, least: int = SEED_WORDS) -> tuple[int, list[tuple[int, int]]]:
@@ -102,6 +117,8 @@ def tile(matches: list[tuple[int, int, int]], size: int, least: int = SEED_WORDS
             marked[p:p + n] = True
             taken.update(dict.fromkeys(range(d, d + n)))
             tiles.append((d, n))
+            if longest_run(~marked) < least:
+                break  # nothing more can be marked
             continue
         edge = np.flatnonzero(np.diff(np.concatenate([[0], np.array(free, np.int8), [0]])))
         for a, b in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True):
@@ -110,6 +127,29 @@ def tile(matches: list[tuple[int, int, int]], size: int, least: int = SEED_WORDS
     return int(marked.sum()), tiles
 
 
+def matches(block: PassageBlock, grams: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(passage, position there, position in the document, seeds) of every longest stretch of common seeds.
+
+    A seed that both texts repeat makes very many pairs. They are looked at some
+    at a time, and only those that begin or end a stretch are kept.
+    """
+    low, high = np.searchsorted(block.seeds, grams[here]), np.searchsorted(block.seeds, grams[here], side="right")
+    here, low, count = here[high > low], low[high > low], (high - low)[high > low]
+    total = np.cumsum(count)
+    cuts = np.flatnonzero(np.diff(total // PAIRS_AT_ONCE, prepend=0)) + 1
+    begins, ends = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+    for part in np.split(np.arange(len(here)), cuts):
+        n = count[part]
+        where = np.repeat(here[part], n)
+        entry = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        same = ~block.first[entry] & (where > 0) & (grams[where - 1] == block.before[entry])
+        more = ~block.last[entry] & (where < len(grams) - 1) & (grams[np.minimum(where + 1, len(grams) - 1)] == block.after[entry])
+        for kept, edge in ((begins, ~same), (ends, ~more)):
+            kept.append(np.stack([block.item[entry[edge]], where[edge] - block.at[entry[edge]], where[edge]]))
+    begin, end = (x[:, np.lexsort(x[::-1])] for x in (np.concatenate(begins, 1), np.concatenate(ends, 1)))
+    return begin[0], begin[2] - begin[1], begin[2], end[2] - begin[2] + 1
+
+
 def find_short(block: PassageBlock, words: np.ndarray) -> list[tuple[int, float, int, int, int]]:
     """As ``find``, for passages shorter than a seed: the first place where all of one stands."""
     found = []
@@ -129,29 +169,18 @@ def find(block: PassageBlock, slots: np.ndarray, text: bytes, least: float) -> l
     here = np.flatnonzero(slots[grams & np.uint64(_SLOTS - 1)])
     if not len(here):
         return found
-    low, high = np.searchsorted(block.seeds, grams[here]), np.searchsorted(block.seeds, grams[here], side="right")
-    count = high - low
-    if not count.any():
-        return found
-    where = np.repeat(here, count)
-    entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    item, at = block.item[entry], block.at[entry]
-    order = np.lexsort((where, where - at, item))
-    item, at, where = item[order], at[order], where[order]
-    new = np.concatenate([[True], (np.diff(item) != 0) | (np.diff(where - at) != 0) | (np.diff(where) != 1), [True]])
-    edge = np.flatnonzero(new)
     runs: dict[int, list[tuple[int, int, int]]] = {}
-    for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
-        runs.setdefault(int(item[a]), []).append((b - a + SEED_WORDS - 1, int(at[a]), int(where[a])))
-    for k, matches in runs.items():
+    for k, p, d, n in zip(*(x.tolist() for x in matches(block, grams, here)), strict=True):
+        runs.setdefault(k, []).append((n + SEED_WORDS - 1, p, d))
+    for k, stretches in runs.items():
         size = int(block.sizes[k])
         reached = np.zeros(size + 1, np.int64)  # an upper bound of the coverage, before any tiling
-        for n, p, _ in matches:
+        for n, p, _ in stretches:
             reached[p] += 1
             reached[p + n] -= 1
         if (np.cumsum(reached)[:-1] > 0).sum() < least * size:
             continue
-        marked, tiles = tile(matches, size)
+        marked, tiles = tile(stretches, size)
         if marked >= least * size:
             found.append((k, marked / size, len(tiles), min(d for d, _ in tiles), max(d + n - 1 for d, n in tiles)))
     return found
@@ -176,8 +205,10 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_COVERAG
     item_id stands for all. Texts and passages without words are never reported;
     repeated documents are, each time.
     """
-    session, out = docs.sparkSession, None
-    for block in passage_blocks(items):
+    session, out = docs.sparkSession, []
+    blocks = passage_blocks(items)
+    block, following = next(blocks), next(blocks, None)
+    while block:
         shared = session.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -192,13 +223,19 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_COVERAG
 
         found = id_and_text(docs).mapInArrow(
             run, "doc_id long, item_id long, coverage double, tiles long, first_word long, last_word long")
-        out = found if out is None else out.unionByName(found)
-    return out
+        if following or out:  # of several blocks, only one is in memory at a time
+            found = stored(found, "contaminated")
+            shared.destroy()
+        out.append(found)
+        block, following = following, next(blocks, None)
+    return reduce(DataFrame.unionByName, out)
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
     """The rows of ``docs``, all columns included, that hold less than ``least`` of every test passage."""
-    for block in passage_blocks(items):
+    blocks = passage_blocks(items)
+    block, following, several = next(blocks), next(blocks, None), False
+    while block:
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def judge(shared=shared):
@@ -206,6 +243,11 @@ def without_contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST
             return lambda texts: [not find(shared.value, slots, t, least) for t in texts]
 
         docs = keep_rows(docs, judge)
+        several = several or following is not None
+        if several:
+            docs = stored(docs, "uncontaminated")
+            shared.destroy()
+        block, following = following, next(blocks, None)
     return docs
 
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import gram_hashes, hash_words, id_and_text, lower_words, mix, read_table
+from tidemark.llm.common import gram_hashes, hash_words, id_and_text, lower_words, mix, read_table, unused_name
 from tidemark.session import scratch_dir
 
 BANDS = 44
@@ -252,8 +252,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows without an id stay; of rows equal in id and text, one stays. Different
     texts of one id are judged each on its own.
     """
-    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_copies(named.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    first = named.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
-    kept = named.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["doc_id", "_row"])
+    row = unused_name(docs, "_row")
+    named = docs.where("doc_id is not null").withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_copies(named.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id").distinct()
+    first = named.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first"))
+    kept = named.join(first.select(f"first.{row}"), row, "left_semi").dropDuplicates(["doc_id", row])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))

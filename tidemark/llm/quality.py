@@ -24,7 +24,8 @@ FILTERS = 24
 WIDTH = 6
 HALF_CHUNK = 256
 TRAINING_DOCS_PER_CLASS = 700
-TRAINING_CHUNKS_PER_DOC = 6
+#: Chunks whose filter answers are held at once while fitting, about 50 kB each.
+CHUNKS_AT_ONCE = 512
 EPOCHS = 12
 ACCEPTED = 0.3
 
@@ -74,12 +75,15 @@ def score(network: ByteNetwork, tables: np.ndarray, text: bytes) -> float:
     return float(sigmoid(z))
 
 
-def training_chunks(text: bytes, most: int = TRAINING_CHUNKS_PER_DOC) -> bytes:
-    """``most`` evenly spaced chunks of a text, or its whole if it is no longer than they are."""
-    size = 2 * HALF_CHUNK
-    if len(text) <= most * size:
-        return text
-    return b"".join(text[int(s):int(s) + size] for s in np.linspace(0, len(text) - size, most))
+def strongest(filters: np.ndarray, chunks: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each chunk each filter answers most, and that answer; ``length`` is without padding."""
+    size = chunks.shape[1] - WIDTH + 1
+    sums = filters[0][chunks[:, :size]]
+    for k in range(1, WIDTH):
+        sums += filters[k][chunks[:, k:k + size]]
+    sums[np.arange(size)[None] >= length[:, None]] = -1e9
+    at = sums.argmax(1)
+    return at, np.take_along_axis(sums, at[:, None], 1)[:, 0]
 
 
 def fit(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = EPOCHS, seed: int = 7) -> ByteNetwork:
@@ -92,25 +96,19 @@ def fit(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = EPOC
         network.out[-1] = np.log(share / (1 - share))
         return network
     size = 2 * HALF_CHUNK
-    chunks = np.zeros((len(texts), TRAINING_CHUNKS_PER_DOC, size + WIDTH - 1), np.uint8)
-    present = np.zeros((len(texts), TRAINING_CHUNKS_PER_DOC), bool)
-    length = np.ones((len(texts), TRAINING_CHUNKS_PER_DOC), np.int64)
-    for i, text in enumerate(texts):
-        data = np.frombuffer(text or b"\x00", np.uint8)
-        for j, at in enumerate(range(0, len(data), size)):
-            part = data[at:at + size]
-            chunks[i, j, :len(part)], present[i, j], length[i, j] = part, True, len(part)
+    parts = [[text[at:at + size] for at in range(0, len(text), size)] or [b"\x00"] for text in texts]
+    length = np.array([len(p) for ps in parts for p in ps])
+    chunks = np.frombuffer(b"".join(p.ljust(size + WIDTH - 1, b"\x00") for ps in parts for p in ps), np.uint8).reshape(len(length), -1)
+    begin = np.append(0, np.cumsum([len(ps) for ps in parts]))
     steps = Adam([network.filters, network.bias, network.out], 0.01)
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 32)):
-            which = np.argwhere(present[rows])
-            doc, x = which[:, 0], chunks[rows][present[rows]]
-            sums = network.filters[0][x[:, :size]]
-            for k in range(1, WIDTH):
-                sums += network.filters[k][x[:, k:k + size]]
-            sums[np.arange(size)[None] >= length[rows][present[rows]][:, None]] = -1e9
-            at = sums.argmax(1)
-            peak = np.take_along_axis(sums, at[:, None], 1)[:, 0] + network.bias
+            which = np.concatenate([np.arange(begin[r], begin[r + 1]) for r in rows])
+            doc, x = np.repeat(np.arange(len(rows)), begin[rows + 1] - begin[rows]), chunks[which]
+            found = [strongest(network.filters, x[a:a + CHUNKS_AT_ONCE], length[which[a:a + CHUNKS_AT_ONCE]])
+                     for a in range(0, len(x), CHUNKS_AT_ONCE)]
+            at, peak = (np.concatenate(c) for c in zip(*found, strict=True))
+            peak = peak + network.bias
             h = np.maximum(peak, 0)
             count = np.bincount(doc, minlength=len(rows)).astype(np.float32)
             first = np.flatnonzero(np.diff(doc, prepend=-1))
@@ -131,16 +129,9 @@ def fit(texts: list[bytes], labels: np.ndarray, share: float, epochs: int = EPOC
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCS_PER_CLASS) -> ByteNetwork:
-    """Fit on at most ``per_class`` documents of each class, each cut to a few chunks where it is read."""
+    """Fit on the whole texts of at most ``per_class`` documents of each class."""
     sample, share = labelled_sample(docs, labels, "quality", per_class)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [training_chunks(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)],
-                                             ["doc_id", "text", "label"])
-
-    rows = sample.select("doc_id", "text", "label").mapInArrow(cut, "doc_id long, text binary, label int").collect()
+    rows = sample.select("doc_id", "text", "label").collect()
     rows.sort(key=lambda r: (r.doc_id, bytes(r.text)))
     return fit([bytes(r.text) for r in rows], np.array([r.label for r in rows], np.float32), share)
 

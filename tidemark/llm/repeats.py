@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import gram_hashes, hash_words, id_and_text, mix, read_table
+from tidemark.llm.common import gram_hashes, hash_words, id_and_text, mix, read_table, unused_name
 from tidemark.llm.near_copies import stored
 
 WINDOW = 50
@@ -246,13 +246,14 @@ def drop_repeats(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
 
     With ``drop_emptied``, rows whose last words are removed go; those that had none before stay.
     """
+    doc, tag, new = (unused_name(docs, n) for n in ("_id", "_tag", "_text"))
     changed = without_repeats(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept_text").cast("string").alias("_text")).distinct()
-    joined = docs.join(changed, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text.cast("binary")) == F.col("_tag")), "left")
+        F.col("doc_id").alias(doc), F.col("tag").alias(tag), F.col("kept_text").cast("string").alias(new)).distinct()
+    joined = docs.join(changed, (docs.doc_id == F.col(doc)) & (F.xxhash64(docs.text.cast("binary")) == F.col(tag)), "left")
     if drop_emptied:
-        joined = joined.where("_text is null or _text != ''")
-    text = F.coalesce("_text", docs.text)
-    size = F.when(F.col("_text").isNotNull(), F.length("_text")).otherwise(docs.n_chars) if "n_chars" in docs.columns else None
+        joined = joined.where(F.col(new).isNull() | (F.col(new) != ""))
+    text = F.coalesce(new, docs.text)
+    size = F.when(F.col(new).isNotNull(), F.length(new)).otherwise(docs.n_chars) if "n_chars" in docs.columns else None
     return joined.select(*(text.alias(c) if c == "text" else size.cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else docs[c]
                            for c in docs.columns))
 

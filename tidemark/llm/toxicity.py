@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import gram_hashes, hash_words, id_and_text, mix, plain_words, read_table
 from tidemark.llm.labelled import Adam, labelled_sample, prior_shift, remainder, sigmoid
 
-TRAINING_DOCS_PER_CLASS = 2500
-TRAINING_WORDS_PER_DOC = 512
-LEAST_EVIDENCE = 18.0
+TRAINING_DOCS_PER_CLASS = 2000
+LEAST_EVIDENCE = 12.0
 LEAST_RATIO = 8.0
 WINDOW = 32
 EPOCHS = 80
@@ -142,19 +141,18 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, share: float, epochs: int =
         return chain
     one_each = without_copies(texts)
     toxic = toxic_words([texts[i] for i in one_each], labels[one_each])
-    windows, marks = [], []
-    for text, label in zip(texts, labels, strict=True):
-        for at in range(0, len(text) - WINDOW + 1, WINDOW):
-            part = text[at:at + WINDOW]
-            mark = np.isin(part, toxic) if label else np.zeros(WINDOW, bool)
-            if mark.any() or at == 0:
-                windows.append(part)
-                marks.append(mark)
-    if windows and len(toxic):
-        words, count = np.unique(np.concatenate(windows), return_counts=True)
+    if len(toxic):
+        every = np.concatenate(texts)
+        words, count = np.unique(every, return_counts=True)
         chain.words = words[(count >= 3) | np.isin(words, toxic)]
         chain.weights = np.zeros((len(chain.words) + 1, 3))
-        known, y = chain.known(np.stack(windows).ravel()).reshape(-1, WINDOW), np.stack(marks).astype(float)
+        # Each text fills whole windows; what it leaves of its last one holds no word.
+        sizes = np.array([len(t) for t in texts])
+        ends = np.cumsum(-(-sizes // WINDOW) * WINDOW)
+        at = np.arange(len(every)) + np.repeat(ends - np.cumsum(sizes) - (-sizes % WINDOW), sizes)
+        known, y, filled = np.full(ends[-1], len(chain.words)), np.zeros(ends[-1]), np.zeros(ends[-1])
+        known[at], y[at], filled[at] = chain.known(every), np.isin(every, toxic) & (np.repeat(labels, sizes) > 0), 1
+        known, y, filled = (x.reshape(-1, WINDOW) for x in (known, y, filled))
         n, starts = len(known), np.arange(len(known)) * WINDOW
         before = np.array([[((1 - y[:, :-1]) * (1 - y[:, 1:])).sum(), ((1 - y[:, :-1]) * y[:, 1:]).sum()],
                            [(y[:, :-1] * (1 - y[:, 1:])).sum(), (y[:, :-1] * y[:, 1:]).sum()]])
@@ -162,7 +160,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, share: float, epochs: int =
         steps = Adam([chain.weights, chain.bias], 0.3)
         for _ in range(epochs):
             o = odds(chain.push(known).ravel(), starts, np.full(n, WINDOW), chain.moves).reshape(n, WINDOW)
-            g = o / (1 + o) - y
+            g = (o / (1 + o) - y) * filled
             slope = np.zeros_like(chain.weights)
             size = len(slope)
             slope[:, 1] = np.bincount(known.ravel(), g.ravel(), size)
@@ -183,23 +181,16 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, share: float, epochs: int =
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCS_PER_CLASS) -> WordChain:
-    """Fit on at most ``per_class`` documents of each class, ``TRAINING_WORDS_PER_DOC`` words of each,
-    in windows spread over the text."""
+    """Fit on the whole texts of at most ``per_class`` documents of each class."""
     sample, share = labelled_sample(docs, labels, "toxic", per_class)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text in batch.column(1).to_pylist():
-                words = plain_words(text)
-                if len(words) > TRAINING_WORDS_PER_DOC:
-                    at = np.linspace(0, len(words) - WINDOW, TRAINING_WORDS_PER_DOC // WINDOW).astype(int)
-                    words = [w for s in at for w in words[s:s + WINDOW]]
-                texts.append(hash_words(words).tobytes())
+            texts = [hash_words(plain_words(t)).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)],
                                              ["doc_id", "words", "label"])
 
-    rows = sample.select("doc_id", "text", "label").mapInArrow(cut, "doc_id long, words binary, label int").collect()
+    rows = sample.select("doc_id", "text", "label").mapInArrow(split, "doc_id long, words binary, label int").collect()
     rows.sort(key=lambda r: (r.doc_id, bytes(r.words)))
     return fit([np.frombuffer(bytes(r.words), np.uint64) for r in rows], np.array([r.label for r in rows], float), share)
 

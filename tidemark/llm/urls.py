@@ -46,14 +46,18 @@ def split_url(url: bytes) -> tuple[bytes, bytes]:
     return host.translate(_LOWER), re.match(rb"[^?#]*", rest[len(host):])[0]
 
 
-def candidates(host: bytes, path: bytes, lengths: list[int]) -> list[bytes]:
-    """Host endings at a dot, each with the beginnings of the path that have a listed length in characters."""
+def candidates(host: bytes, path: bytes, lengths: list[int], longest: int) -> list[bytes]:
+    """Host endings at a dot of at most ``longest`` bytes, each with the beginnings of the path that have a
+    listed length in characters."""
     if not host:
         return []
-    parts = host.split(b".")
+    endings, dot = [host] if len(host) <= longest else [], host.find(b".", max(0, len(host) - longest - 1))
+    while dot >= 0:
+        endings.append(host[dot + 1:])
+        dot = host.find(b".", dot + 1)
     text = path.decode("utf-8", "replace")
     starts = [text[:n].encode() for n in lengths if n <= len(text)]
-    return [b".".join(parts[i:]) + b"\x00" + s for i in range(len(parts)) for s in starts]
+    return [e + b"\x00" + s for e in endings for s in starts]
 
 
 def probes(keys: list[bytes], blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +100,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     """
     listed = listed.where("host is not null and path is not null").groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     lengths = sorted(r[0] for r in listed.select(F.length("path")).distinct().collect())  # at most a URL's length
+    longest = listed.agg(F.coalesce(F.max(F.octet_length("host")), F.lit(0))).first()[0]
     shared = pages.sparkSession.sparkContext.broadcast(build_filter(listed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(shared.value, axis=1)
         for batch in batches:
             split = [split_url(u) for u in batch.column(1).to_pylist()]
-            keys = [candidates(h, p, lengths) for h, p in split]
+            keys = [candidates(h, p, lengths, longest) for h, p in split]
             flat = [k for ks in keys for k in ks]
             at, where = probes(flat, len(bits))
             passed = iter(bits[at[:, None], where.astype(np.int64)].all(1).tolist())
