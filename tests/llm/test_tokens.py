@@ -66,9 +66,13 @@ def test_grammar_round_trip_and_random_access(seed):
     assert (grammar.expand(body, rules, 100) == ids).all() and len(body) < len(ids)
     assert all(len(grammar.expand(np.array([100 + k]), rules, 100)) == n for k, n in enumerate(lengths))
     shard = {"doc_symbols": np.diff(symbol_ends, prepend=0).astype("<i8").tobytes(), "body": body.astype("<u4").tobytes(),
-             "width": 4, "rules": rules.astype("<u4").tobytes(), "terminals": 100}
+             "width": 4, "rules": rules.astype("<u4").tobytes(), "terminals": 100,
+             "lengths": lengths.astype("<i8").tobytes()}
     for k, text in enumerate(texts):
         assert (grammar.decode_document(shard, k) == text).all()
+        for _ in range(5):
+            start, stop = sorted(rng.integers(0, len(text) + 1, 2))
+            assert np.array_equal(grammar.decode_slice(shard, k, start, stop), text[start:stop])
 
 
 def test_pairs_are_replaced_until_none_is_frequent():

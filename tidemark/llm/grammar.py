@@ -184,6 +184,19 @@ def decode_document(shard: dict, k: int) -> np.ndarray:
     return expand(body, np.frombuffer(shard["rules"], "<u4").reshape(-1, 2).astype(np.int64), shard["terminals"])
 
 
+def decode_slice(shard: dict, k: int, start: int, stop: int) -> np.ndarray:
+    """Tokens ``start`` to ``stop`` of the ``k``-th document of a shard; only symbols that reach into them are expanded."""
+    symbols = np.frombuffer(shard["doc_symbols"], "<i8")
+    at = int(symbols[:k].sum())
+    body = np.frombuffer(shard["body"], f"<u{shard['width']}")[at:at + int(symbols[k])].astype(np.int64)
+    lengths = np.append(np.frombuffer(shard["lengths"], "<i8"), 1)  # the last stands for a token
+    ends = np.cumsum(lengths[np.where(body < shard["terminals"], -1, body - shard["terminals"])])
+    first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop) + 1
+    before = int(ends[first - 1]) if first else 0
+    ids = expand(body[first:last], np.frombuffer(shard["rules"], "<u4").reshape(-1, 2).astype(np.int64), shard["terminals"])
+    return ids[start - before:stop - before]
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ``documents`` as token shards, read the files back and report each document's ids."""
     path = scratch_dir(spark, "token-shards")
