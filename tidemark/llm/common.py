@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import table_path
 
-#: Words remembered per worker process; about 200 MB. The cache starts anew when full.
+#: Words whose hashes a worker process remembers; about 80 MB. A cache starts anew when full.
+HASHED_WORDS = 500_000
+
+#: Words whose token ids a worker process remembers, which are dearer to find again; about 200 MB.
 CACHED_WORDS = 1_200_000
 
 #: Upper bound of one Arrow batch, so that very long documents travel in smaller groups.
@@ -64,7 +67,7 @@ def lower_words(text: bytes) -> list[bytes]:
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= HASHED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
