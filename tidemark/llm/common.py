@@ -25,7 +25,7 @@ HASHED_WORDS = 500_000
 CACHED_WORDS = 1_200_000
 
 #: Upper bound of one Arrow batch, so that very long documents travel in smaller groups.
-BATCH_BYTES = "32m"
+BATCH_BYTES = "16m"
 
 _ODD = 0x9E3779B97F4A7C15
 _LETTERS_AND_DIGITS = bytes(

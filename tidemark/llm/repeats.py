@@ -35,7 +35,7 @@ WINDOW = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
-ENTRIES_PER_TASK = 1_000_000
+ENTRIES_PER_TASK = 400_000
 TEXTS_PER_BATCH = 10_000
 
 _AT_COVER = np.isin(np.arange(PERIOD), COVER)
