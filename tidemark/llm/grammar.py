@@ -32,7 +32,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import id_and_text, pairs, read_table
-from tidemark.llm.tokens import encoder, tokenizer_path
+from tidemark.llm.tokens import encoder, gather_runs, tokenizer_path
 from tidemark.session import scratch_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -46,6 +46,18 @@ SHARD_SCHEMA = ("part long, shard long, tokens long, doc_ids binary, doc_tokens
                 "terminals long, rules binary, lengths binary, width int, body binary")
 
 
+def _sorted_pairs(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that begin at ``at``, in ascending order, and where each begins."""
+    pair = body[at] << 32 | body[at + 1]
+    bits, places = int(body.max()).bit_length(), len(at).bit_length()
+    if 2 * bits + places > 63:
+        order = np.argsort(pair, kind="stable")
+        return pair[order], at[order]
+    key = np.sort((body[at] << bits | body[at + 1]) << places | np.arange(len(at)))  # far faster than argsort
+    order = key & (1 << places) - 1
+    return pair[order], at[order]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, least: int = LEAST_COUNT,
              most: int = NEW_SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns (symbols, ends in symbols, rules, rule lengths).
@@ -57,44 +69,51 @@ def compress(ids: np.ndarray, ends: np.ndarray, terminals: int, least: int = LEA
     """
     body, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[ends - 1] = True
+    maybe = ~last  # where a frequent pair may begin: a pair of old symbols that is rare stays rare
     rules = np.zeros((0, 2), np.int64)
-    while len(body) > 1:
-        pair = body[:-1] << 32 | body[1:]
-        pair[last[:-1]] = -1
-        found, count = np.unique(pair, return_counts=True)
-        count[found < 0] = 0
-        keep = np.flatnonzero(count >= least)
-        keep = keep[np.argsort(-count[keep], kind="stable")][:most]
-        if not len(keep):
+    while maybe.any():
+        pair, at = _sorted_pairs(body, np.flatnonzero(maybe))
+        start = np.flatnonzero(np.diff(pair, prepend=-1))
+        count = np.diff(start, append=len(pair))
+        frequent = count >= least
+        if not frequent.any():
             break
-        rank = np.argsort(keep)  # of the pairs in ascending order, the place among the new symbols
-        frequent = found[keep[rank]]
-        at = np.searchsorted(frequent, pair).clip(max=len(frequent) - 1)
-        hit = np.flatnonzero(frequent[at] == pair)
+        at, found, count = at[np.repeat(frequent, count)], pair[start[frequent]], count[frequent]
+        keep = np.argsort(-count, kind="stable")[:most]
+        symbol = np.full(len(found), -1)
+        symbol[keep] = terminals + len(rules) + np.arange(len(keep))
+        maybe[:] = False
+        maybe[at] = True
+        new = np.full(len(body), -1)
+        new[at] = np.repeat(symbol, count)
+        hit = np.flatnonzero(new >= 0)
         first = np.append(True, np.diff(hit) > 1)  # of a run of overlapping pairs, every other one is taken
-        begin = np.maximum.accumulate(np.where(first, hit, 0))
-        hit = hit[(hit - begin) % 2 == 0]
-        body[hit] = terminals + len(rules) + rank[at[hit]]
+        hit = hit[(hit - np.maximum.accumulate(np.where(first, hit, 0))) % 2 == 0]
+        body[hit] = new[hit]
         last[hit] = last[hit + 1]
+        maybe[hit] = ~last[hit]
+        before = hit[hit > 0] - 1
+        maybe[before] = ~last[before]
         stay = np.ones(len(body), bool)
         stay[hit + 1] = False
-        body, last = body[stay], last[stay]
+        body, last, maybe = body[stay], last[stay], maybe[stay]
         rules = np.vstack([rules, np.column_stack([found[keep] >> 32, found[keep] & 0xFFFFFFFF])])
-    lengths = np.ones(len(rules), np.int64)
-    for k, (a, b) in enumerate(rules):
-        lengths[k] = (1 if a < terminals else lengths[a - terminals]) + (1 if b < terminals else lengths[b - terminals])
-    return body, np.flatnonzero(last) + 1, rules, lengths
+    lengths: list[int] = []
+    for a, b in rules.tolist():
+        lengths.append((1 if a < terminals else lengths[a - terminals]) + (1 if b < terminals else lengths[b - terminals]))
+    return body, np.flatnonzero(last) + 1, rules, np.array(lengths, np.int64)
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
     """The token ids that symbols stand for."""
-    out = symbols.astype(np.int64)
-    while (deep := out >= terminals).any():
-        at = np.cumsum(np.where(deep, 2, 1))
-        longer = np.empty(at[-1], np.int64)
-        longer[at[~deep] - 1] = out[~deep]
-        longer[at[deep] - 2], longer[at[deep] - 1] = rules[out[deep] - terminals].T
-        out = longer
+    texts: list[bytes] = []  # what each rule stands for
+    for pair in rules.tolist():
+        a, b = (s.to_bytes(4, "little") if s < terminals else texts[s - terminals] for s in pair)
+        texts.append(a + b)
+    plain = symbols < terminals
+    which = np.where(plain, len(texts), symbols.astype(np.int64) - terminals)
+    out, end = gather_runs(np.frombuffer(b"".join(texts) + bytes(4), "<u4"), np.array([len(t) // 4 for t in texts] + [1]), which)
+    out[end[plain] - 1] = symbols[plain]
     return out
 
 
@@ -119,9 +138,9 @@ def _shards(tokenizer: str, end_id: int, shard_tokens: int):
             return pa.RecordBatch.from_arrays([pa.array([v], kinds[k]) for v, (_, k) in zip(values, fields, strict=True)],
                                               [n for n, _ in fields])
 
-        for doc, text in pairs(batches):
+        for doc, ids in encode.rows(pairs(batches)):
             docs.append(doc)
-            texts.append(np.append(encode.ids(text), encode.dtype.type(end_id)))
+            texts.append(np.append(ids, encode.dtype.type(end_id)))
             size += len(texts[-1])
             if size >= shard_tokens:
                 yield row()
