@@ -195,3 +195,11 @@ def test_click_cap_does_not_depend_on_arrival_and_keeps_late_clicks_apart(spark)
     got = jobs.click_cap_result(spark, out).select(*want.columns)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert [tuple(r) for r in spark.read.parquet(f"{out}/late").drop("batch_id").collect()] == [late]
+
+
+def test_a_table_of_part_files_is_streamed_whole(spark, tmp_path):
+    from tidemark.plans import udfs
+    rows = [(i, 1, f"p{i % 3}", None, T0 + i) for i in range(30)]
+    spark.createDataFrame(rows, SCHEMAS["ad_clicks"]).repartition(3).write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    got = {r.province: r.n for r in udfs.for_each_batch(spark, str(tmp_path)).collect()}
+    assert got == {"p0": 10, "p1": 10, "p2": 10}
