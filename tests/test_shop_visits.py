@@ -58,6 +58,12 @@ def test_dropping_stretches_keeps_every_window_ranking(spark):
         assert Counter(got.select(*plain.columns).collect()) == Counter(plain.collect())
 
 
+def test_stretches_of_many_keys_stay_spread_over_tasks(spark):
+    df = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 50).alias("t"))
+    parts = windows._stretches(df, "t", ["k"], 60, 20, None).rdd.getNumPartitions()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_visits_and_credit_match_sql_at_larger_scale(spark):
     folder = sf_dir("0.01")
     for job in ("shop_sessions", "ad_purchase_attribution", "items_bought_together"):
