@@ -203,3 +203,11 @@ def test_a_table_of_part_files_is_streamed_whole(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["ad_clicks"]).repartition(3).write.parquet(f"{tmp_path}/ad_clicks.parquet")
     got = {r.province: r.n for r in udfs.for_each_batch(spark, str(tmp_path)).collect()}
     assert got == {"p0": 10, "p1": 10, "p2": 10}
+
+
+def test_latest_counts_are_found_without_sorting(spark):
+    from tidemark.streaming.files import latest_per_key
+    rows = [(k, b, 10 * b + k) for k in range(5) for b in range(k + 1)]
+    latest = latest_per_key(spark.createDataFrame(rows, "k long, batch_id long, n long"), ["k"])
+    assert {r.k: r.n for r in latest.collect()} == {k: 11 * k for k in range(5)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
