@@ -60,8 +60,9 @@ def test_dropping_stretches_keeps_every_window_ranking(spark):
 
 def test_stretches_of_many_keys_stay_spread_over_tasks(spark):
     df = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 50).alias("t"))
-    parts = windows._stretches(df, "t", ["k"], 60, 20, None).rdd.getNumPartitions()
-    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for keys in (df, df.withColumn("k", F.concat(F.lit("/page/"), "k"))):
+        parts = windows._stretches(keys, "t", ["k"], 60, 20, None).rdd.getNumPartitions()
+        assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_visits_and_credit_match_sql_at_larger_scale(spark):
