@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -127,6 +128,14 @@ def test_space_tokens_drop_only_trailing_empty_pieces(spark):
     assert ws.first().t == ["a", "b\u00a0c", "d", "e"]
 
 
+def test_long_runs_of_spaces_are_split_in_one_pass(spark):
+    n = 400_000
+    df = spark.range(1).select(F.concat(F.lit("a"), F.repeat(F.lit(" "), n), F.lit("b  ")).alias("line"))
+    began = time.monotonic()
+    assert df.select(F.size(space_tokens("line"))).first()[0] == n + 1
+    assert time.monotonic() - began < 20
+
+
 def test_search_analysis_keeps_word_runs_and_cjk_bigrams(spark):
     df = spark.createDataFrame([("Red 牛仔裤 x2 夏",)], "t string")
     assert df.select(analyze("t").alias("a")).first().a == ["red", "牛仔", "仔裤", "x2", "夏"]
