@@ -65,6 +65,20 @@ def test_stretches_of_many_keys_stay_spread_over_tasks(spark):
         assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_larger_tables_are_ranked_by_more_tasks_of_the_same_size(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 50)
+    df = spark.range(1000).select(F.concat(F.lit("/page/"), F.col("id") % 300).alias("k"), (F.col("id") % 50).alias("t"))
+    asked = []
+    stretches = windows._stretches
+    monkeypatch.setattr(windows, "_stretches", lambda *a: asked.append(stretches(*a)) or asked[-1])
+    counts = windows.sliding_counts(df, "t", ["k"], 60, 20)
+    plain = windows.top_n_per(counts, ["window_end"], [F.desc("n"), F.asc("k")], 3)
+    for rows in (None, 2000):
+        got = windows.sliding_top_n(df, "t", "k", 60, 20, 3, rows=rows)
+        assert asked[-1].rdd.getNumPartitions() == (rows or 1000) // 50
+        assert Counter(got.select(*plain.columns).collect()) == Counter(plain.collect())
+
+
 def test_visits_and_credit_match_sql_at_larger_scale(spark):
     folder = sf_dir("0.01")
     for job in ("shop_sessions", "ad_purchase_attribution", "items_bought_together"):
